@@ -1,0 +1,39 @@
+"""Exact sums for means.
+
+Floating-point sums depend on the order rows are added, so two engines (or
+two partitionings of one job) can disagree in the last bits of a mean.  Prices
+are therefore summed as whole micro-units (1e-6), which is exact for prices
+quoted with up to six decimals, and volumes as integers.  Each mean is then a
+single correctly rounded division, the same whatever the summation order.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from barflow.schemas import PRICE_MEASURES
+
+# Prices are quoted with at most six decimals; sums are kept in these units.
+PRICE_UNITS_PER_ONE = 1_000_000
+
+
+def units(measure: str, c: Column | None = None) -> Column:
+    """Measure as an exact integer: micro-units for prices, shares for volume."""
+    c = F.col(measure) if c is None else c
+    if measure in PRICE_MEASURES:
+        return F.round(c * F.lit(PRICE_UNITS_PER_ONE)).try_cast("bigint")
+    return c.cast("bigint")
+
+
+def scale(measure: str) -> int:
+    return PRICE_UNITS_PER_ONE if measure in PRICE_MEASURES else 1
+
+
+def wide_sum(measure: str) -> Column:
+    """Overflow-safe exact sum of a measure in its integer units (decimal(38,0))."""
+    return F.sum(units(measure).cast("decimal(38,0)"))
+
+
+def mean_from_units(total: Column, count: Column, measure: str) -> Column:
+    """Mean from an exact unit total and a count: one rounding, NULL for no rows."""
+    denom = count.cast("double") * F.lit(float(scale(measure)))
+    return F.when(count > 0, total.cast("double") / denom)
