@@ -42,3 +42,36 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared root for one run of job ``name``."""
     return os.path.join(shared_root(spark), "barflow", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a package importable by Python workers (default: this package).
+
+    Executor-side Python (pandas state functions) refers to the package's
+    modules; this zips the package into the shared folder and registers it
+    with ``addPyFile`` once per Spark context.  Harmless where the package is
+    already installed on the executors.
+    """
+    import zipfile
+
+    package_dir = os.path.abspath(package_dir or os.path.dirname(__file__))
+    token = (id(spark.sparkContext), package_dir)
+    if token in _SHIPPED:
+        return
+    name = os.path.basename(package_dir)
+    target_dir = new_work_dir(spark, "pyfiles")
+    local_dir = target_dir[len("file:"):] if target_dir.startswith("file:") else target_dir
+    os.makedirs(local_dir, exist_ok=True)
+    archive = os.path.join(local_dir, f"{name}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, dirnames, filenames in os.walk(package_dir):
+            dirnames[:] = [d for d in dirnames if d != "__pycache__"]
+            for f in filenames:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, f)
+                    zf.write(full, os.path.join(name, os.path.relpath(full, package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(token)

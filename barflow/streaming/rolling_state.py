@@ -1,0 +1,129 @@
+"""Rolling means on the topic stream, kept per symbol in streaming state.
+
+Messages are taken by (timestamp, partition, offset).  Per symbol the state
+holds the number of on-time bars so far, the greatest bar key seen and the
+exact unit values of the last ``max(n) - 1`` on-time bars, which is all a
+trailing window needs; it does not grow with history.  A bar whose key is at
+or before the greatest key seen is late: it gets NULL means and leaves the
+state unchanged (repair such symbols in batch).
+
+Spark hands a group's rows to the function in no particular order, so each
+call sorts its rows by arrival first.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from barflow.functions.exact import PRICE_UNITS_PER_ONE
+from barflow.session import ship_package
+from barflow.schemas import BAR_ORDER, MEASURES, PRICE_MEASURES, WINDOWS, ma_columns
+
+ARRIVAL = ["timestamp", "partition", "offset"]
+
+STATE_SCHEMA = (
+    "bars long, has_key boolean, key_date date, "
+    + ", ".join(f"key_{m} {'bigint' if m == 'Volume' else 'double'}" for m in MEASURES)
+    + ", "
+    + ", ".join(f"tail_{m} array<bigint>" for m in MEASURES)
+)
+
+INPUT_COLUMNS = ["topic", "partition", "offset", "timestamp", "StockName", "Date", *MEASURES]
+
+
+def output_schema(windows=WINDOWS) -> str:
+    cols = [
+        "topic string", "partition int", "offset bigint", "timestamp timestamp", "StockName string",
+        "Date date", *[f"{m} double" for m in PRICE_MEASURES], "Volume bigint", "is_late boolean",
+    ]
+    cols += [f"{c} double" for n in windows for c in ma_columns(n)]
+    return ", ".join(cols)
+
+
+def _units(values: pd.Series, measure: str) -> np.ndarray:
+    """Exact integer units, rounding half away from zero as Spark's ``round`` does."""
+    if measure not in PRICE_MEASURES:
+        return values.to_numpy(dtype=np.int64)
+    scaled = values.to_numpy(dtype=np.float64) * PRICE_UNITS_PER_ONE
+    return (np.sign(scaled) * np.floor(np.abs(scaled) + 0.5)).astype(np.int64)
+
+
+def make_state_function(windows=WINDOWS, drop_repeats_in_batch: bool = False):
+    """The per-symbol update function for ``applyInPandasWithState``.
+
+    ``drop_repeats_in_batch`` keeps only the first arrival of bars repeated
+    within one micro-batch (repeats from earlier batches are always late).
+    """
+    keep = max(windows) - 1
+
+    def update(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        frames = [p for p in pdfs if len(p)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True).sort_values(ARRIVAL, kind="mergesort").reset_index(drop=True)
+        if drop_repeats_in_batch:
+            pdf = pdf.drop_duplicates(subset=["StockName", *BAR_ORDER], keep="first").reset_index(drop=True)
+        if state.exists:
+            s = state.get
+            bars, has_key = int(s[0]), bool(s[1])
+            state_key = tuple(s[2:2 + 1 + len(MEASURES)])
+            tails = {m: np.asarray(s[3 + len(MEASURES) + i] or [], dtype=np.int64) for i, m in enumerate(MEASURES)}
+        else:
+            bars, has_key, state_key = 0, False, None
+            tails = {m: np.zeros(0, dtype=np.int64) for m in MEASURES}
+
+        keys = list(zip(*[pdf[c].tolist() for c in BAR_ORDER]))
+        distinct = sorted(set(keys) | ({state_key} if has_key else set()))
+        rank = {k: i for i, k in enumerate(distinct)}
+        ranks = np.array([rank[k] for k in keys], dtype=np.int64)
+        start = rank[state_key] if has_key else -1
+        prior = np.maximum.accumulate(np.concatenate([[start], ranks]))[:-1]
+        late = ranks <= prior
+        on_time = ~late
+
+        out = pdf.copy()
+        out["is_late"] = late
+        positions = bars + np.cumsum(on_time)
+        for m in MEASURES:
+            seq = np.concatenate([tails[m], _units(pdf.loc[on_time, m], m)])
+            cs = np.concatenate([[0], np.cumsum(seq)])
+            idx = len(tails[m]) + np.arange(int(on_time.sum()))
+            scale = PRICE_UNITS_PER_ONE if m in PRICE_MEASURES else 1
+            for n in windows:
+                col = np.full(len(pdf), np.nan)
+                ok = positions[on_time] >= n
+                lo = np.maximum(idx + 1 - n, 0)
+                sums = cs[idx + 1] - cs[lo]
+                col_on = np.where(ok, sums.astype(np.float64) / float(n * scale), np.nan)
+                col[on_time] = col_on
+                out[f"{m}_ma{n}"] = col
+            tails[m] = seq[-keep:] if keep else seq[:0]
+
+        bars = int(bars + on_time.sum())
+        if on_time.any():
+            new_key = keys[int(np.flatnonzero(on_time)[-1])]
+        else:
+            new_key = state_key
+        state.update(
+            (bars, new_key is not None, *(new_key if new_key is not None else (None,) * (1 + len(MEASURES))),
+             *[tails[m].tolist() for m in MEASURES])
+        )
+        cols = [c.split(" ")[0] for c in output_schema(windows).split(", ")]
+        yield out[cols]
+
+    return update
+
+
+def rolling_stream(typed: DataFrame, windows=WINDOWS, drop_repeats_in_batch: bool = False) -> DataFrame:
+    """Late flag and rolling means per complete message of a typed message stream."""
+    ship_package(typed.sparkSession)
+    return typed.select(*INPUT_COLUMNS).groupBy("StockName").applyInPandasWithState(
+        make_state_function(windows, drop_repeats_in_batch),
+        output_schema(windows),
+        STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
