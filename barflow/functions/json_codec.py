@@ -1,12 +1,10 @@
 """JSON encoding of raw rows and decoding of topic messages."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.schemas import TEXT_FIELDS
 
-# Every field the decoder looks for, including the spelled-out adjusted close.
-_DECODE_SCHEMA = ", ".join(f"`{f}` string" for f in (*TEXT_FIELDS, "Adj Close"))
 
 
 def row_json(fields: tuple[str, ...] = TEXT_FIELDS) -> Column:
@@ -24,20 +22,29 @@ def is_json_object(text: Column) -> Column:
     return F.json_object_keys(text).isNotNull()
 
 
-def decoded_fields(text: Column) -> list[Column]:
-    """The eight bar fields as text from a JSON object.
+def decode_fields(messages: DataFrame, text: Column, keep: list[str]) -> DataFrame:
+    """The eight bar fields as text from a JSON object, carrying ``keep`` columns.
 
     Strings give their characters and numbers the number as written.  When the
     object has no ``AdjClose`` key, ``Adj Close`` is used.  Text that is not a
-    complete JSON object gives NULL in every field.
+    complete JSON object gives NULL in every field.  ``json_tuple`` reads all
+    fields in one pass over the text, and as a generator it also keeps later
+    filters from re-parsing the JSON.
     """
-    parsed = F.from_json(text, _DECODE_SCHEMA)
+    names = [*TEXT_FIELDS, "Adj Close"]
+    slots = [f"_f{i}" for i in range(len(names))]
     keys = F.json_object_keys(text)
-    ok = keys.isNotNull()
+    parsed = messages.select(
+        *[F.col(c) for c in keep],
+        keys.isNotNull().alias("_is_object"),
+        F.coalesce(F.array_contains(keys, "AdjClose"), F.lit(False)).alias("_has_adj"),
+        F.json_tuple(text, *names).alias(*slots),
+    )
+    slot = dict(zip(names, slots))
     cols = []
     for f in TEXT_FIELDS:
-        value = parsed[f]
+        value = F.col(slot[f])
         if f == "AdjClose":
-            value = F.when(F.array_contains(keys, "AdjClose"), parsed["AdjClose"]).otherwise(parsed["Adj Close"])
-        cols.append(F.when(ok, value).alias(f))
-    return cols
+            value = F.when(F.col("_has_adj"), value).otherwise(F.col(slot["Adj Close"]))
+        cols.append(F.when(F.col("_is_object"), value).alias(f))
+    return parsed.select(*[F.col(c) for c in keep], "_is_object", *cols)

@@ -9,7 +9,7 @@ either as a clean bar or, with a reason, in :func:`bars_rejected`.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.functions.casting import bar_cast_columns, first_unusable_field, is_complete
+from barflow.functions.casting import cast_bars, first_unusable_field, is_complete
 from barflow.schemas import BAR_COLUMNS
 
 
@@ -18,7 +18,7 @@ def bars_cast(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     ``keep`` names extra input columns (file key, offsets) carried in front.
     """
-    return raw.select(*[F.col(c) for c in keep], *bar_cast_columns())
+    return cast_bars(raw, keep)
 
 
 def bars_drop_missing(bars: DataFrame) -> DataFrame:

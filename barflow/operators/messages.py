@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.functions.casting import bar_cast_columns, first_unusable_field, is_complete
-from barflow.functions.json_codec import decoded_fields, is_json_object, message_key, row_json
+from barflow.functions.casting import cast_bars, first_unusable_field, is_complete
+from barflow.functions.json_codec import decode_fields, message_key, row_json
 
 MESSAGE_ID = ("topic", "partition", "offset")
 
@@ -21,16 +21,18 @@ def value_text(messages: DataFrame) -> F.Column:
     return F.col("value").cast("string")
 
 
+def _decoded(messages: DataFrame) -> DataFrame:
+    return decode_fields(messages, value_text(messages), [*MESSAGE_ID, "timestamp"])
+
+
 def json_to_bars(messages: DataFrame) -> DataFrame:
     """The eight bar fields as text, one row per message, identified by its offset."""
-    text = value_text(messages)
-    return messages.select(*MESSAGE_ID, "timestamp", *decoded_fields(text))
+    return _decoded(messages).drop("_is_object")
 
 
 def typed_messages(messages: DataFrame, keep_incomplete: bool = False) -> DataFrame:
     """Decoded and cast messages (bar cast); by default only complete bars."""
-    decoded = json_to_bars(messages)
-    typed = decoded.select(*MESSAGE_ID, "timestamp", *bar_cast_columns())
+    typed = cast_bars(json_to_bars(messages), keep=(*MESSAGE_ID, "timestamp"))
     return typed if keep_incomplete else typed.where(is_complete())
 
 
@@ -40,9 +42,6 @@ def message_rejects(messages: DataFrame) -> DataFrame:
     ``not_json`` when the value is NULL or not one JSON object, else the first
     unusable field in the order Date, StockName, Open ... Volume.
     """
-    text = value_text(messages)
-    decoded = messages.select(*MESSAGE_ID, "timestamp", is_json_object(text).alias("_is_obj"),
-                              *decoded_fields(text))
-    typed = decoded.select(*MESSAGE_ID, "timestamp", "_is_obj", *bar_cast_columns())
-    reason = F.when(~F.coalesce(F.col("_is_obj"), F.lit(False)), F.lit("not_json")).otherwise(first_unusable_field())
+    typed = cast_bars(_decoded(messages), keep=(*MESSAGE_ID, "timestamp", "_is_object"))
+    reason = F.when(~F.col("_is_object"), F.lit("not_json")).otherwise(first_unusable_field())
     return typed.select(*MESSAGE_ID, "timestamp", reason.alias("reason")).where(F.col("reason").isNotNull())
