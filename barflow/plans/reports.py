@@ -46,6 +46,12 @@ def stock_period_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return periods.avg_grouping_sets(stored)
 
 
+def stock_period_report_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled report over the stored rows, one set of levels per symbol."""
+    stored = stock_as_bars(read_table(spark, tables_dir, "stock")).drop("id")
+    return periods.avg_grouping_sets(stored, by=["StockName"])
+
+
 # Reference SQL (DuckDB dialect).  Means are exact unit sums divided once, as
 # in :mod:`barflow.functions.exact`; ``%U`` is the Sunday week.
 
@@ -103,7 +109,9 @@ AVG_UNION_ALL_SQL = (
     f"FROM ({AVG_GROUPING_SETS_SQL}) AS g"
 )
 PERIOD_REPORT_BY_SYMBOL_SQL = grouping_sets_sql(by=("StockName",))
-STOCK_PERIOD_REPORT_SQL = grouping_sets_sql(
+_STOCK_BARS_SQL = (
     "SELECT StockName, Date, Open_rate AS Open, High_rate AS High, Low_rate AS Low, Close_rate AS Close, "
     "AdjClose_rate AS AdjClose, Volume FROM stock"
 )
+STOCK_PERIOD_REPORT_SQL = grouping_sets_sql(_STOCK_BARS_SQL)
+STOCK_PERIOD_REPORT_BY_SYMBOL_SQL = grouping_sets_sql(_STOCK_BARS_SQL, by=("StockName",))
