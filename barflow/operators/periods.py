@@ -47,7 +47,8 @@ def avg_level(bars: DataFrame, level: str, by: Sequence[str] = ()) -> DataFrame:
     return with_calendar(bars).groupBy(*keys).agg(*measure_means())
 
 
-def _label() -> Column:
+def period_label() -> Column:
+    """YEARLY, QUARTERLY, MONTHLY or WEEKLY from the grouping of the period keys."""
     return (
         F.when(F.grouping("Quarter") == 1, F.lit("YEARLY"))
         .when(F.grouping("Month") == 1, F.lit("QUARTERLY"))
@@ -64,7 +65,7 @@ def avg_grouping_sets(bars: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     by = list(by)
     sets = [[*by, *keys] for keys in LEVELS.values()]
-    out = with_calendar(bars).groupingSets(sets, *by, *PERIOD_KEYS).agg(_label().alias("Averages"), *measure_means())
+    out = with_calendar(bars).groupingSets(sets, *by, *PERIOD_KEYS).agg(period_label().alias("Averages"), *measure_means())
     return out.select(*by, "Averages", *PERIOD_KEYS, *[f"avg_{m}" for m in MEASURES])
 
 

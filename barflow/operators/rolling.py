@@ -31,6 +31,11 @@ from barflow.schemas import BAR_COLUMNS, MEASURES, WINDOWS
 DEFAULT_BLOCK = 2048
 
 
+def warmup_mask(average: F.Column, position: F.Column, n: int) -> F.Column:
+    """The average from a bar's n-th position on; NULL for the first n - 1 bars (the row stays)."""
+    return F.when(position >= F.lit(n), average)
+
+
 def bar_positions(bars: DataFrame, by: Sequence[str] = ("StockName",), pos: str = "pos") -> DataFrame:
     """Add ``pos``: the 1-based position of each bar within its symbol in bar order.
 
@@ -89,7 +94,7 @@ def rolling_means(
             s = F.col(f"_sum_{m}")
             window_sum = s - F.coalesce(F.lag(s, n).over(w), F.lit(0))
             mean = window_sum.cast("double") / F.lit(float(n * scale(m)))
-            out_cols.append(F.when(p >= n, mean).alias(f"{m}_{suffix}"))
+            out_cols.append(warmup_mask(mean, p, n).alias(f"{m}_{suffix}"))
     keep = [c for c in positioned.columns]
     return (
         grouped.select(*keep, "_block", "_group", *out_cols)

@@ -8,14 +8,23 @@ from barflow.sources.topic import subscribe
 from barflow.streaming.runner import run_available_now
 
 
-def clean_bar_stream(messages: DataFrame) -> DataFrame:
+def clean_bar_stream(messages: DataFrame, watermark: str | None = None) -> DataFrame:
     """Complete, typed bars seen for the first time, across all micro-batches.
 
     The set of bars already seen lives in the query's state store and is
-    checkpointed; nothing is forgotten (there is no watermark), so the state
-    grows with the number of distinct bars.
+    checkpointed.  By default nothing is forgotten, so the state grows with
+    the number of distinct bars.  ``watermark`` (e.g. ``"30 days"``) bounds
+    the state by message time instead: a repeat arriving later than that
+    after its first copy is no longer recognised, so it is opt-in.
     """
-    return typed_messages(messages).select(*BAR_COLUMNS).dropDuplicates(list(BAR_COLUMNS))
+    typed = typed_messages(messages)
+    if watermark is None:
+        return typed.select(*BAR_COLUMNS).dropDuplicates(list(BAR_COLUMNS))
+    return (
+        typed.withWatermark("timestamp", watermark)
+        .dropDuplicatesWithinWatermark(list(BAR_COLUMNS))
+        .select(*BAR_COLUMNS)
+    )
 
 
 def copy_topic(spark: SparkSession, topic_path: str, sink: str, checkpoint: str,
@@ -32,7 +41,7 @@ def copy_topic(spark: SparkSession, topic_path: str, sink: str, checkpoint: str,
 
 
 def run_clean_bars(spark: SparkSession, topic_path: str, sink: str, checkpoint: str,
-                   max_files_per_trigger: int | None = None) -> None:
+                   max_files_per_trigger: int | None = None, watermark: str | None = None) -> None:
     """Run the cleaning stream over what the topic holds now, then stop cleanly.
 
     Running it again on the same checkpoint continues from the last committed
@@ -40,6 +49,6 @@ def run_clean_bars(spark: SparkSession, topic_path: str, sink: str, checkpoint:
     """
     messages = subscribe(spark, "price_bars", topic_path, max_per_trigger=max_files_per_trigger)
     run_available_now(
-        clean_bar_stream(messages).writeStream.format("parquet").option("path", sink)
+        clean_bar_stream(messages, watermark).writeStream.format("parquet").option("path", sink)
         .option("checkpointLocation", checkpoint)
     )

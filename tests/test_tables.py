@@ -75,3 +75,15 @@ def test_upsert_merges_by_symbol_and_day(spark):
     assert out[1]["Close_rate"] == 9.0 and out[3]["AdjClose_rate"] is None and out[4]["Date"] is None
     assert (out[5]["StockName"], out[5]["Close_rate"]) == ("A", 8.0)
     assert (out[6]["StockName"], out[6]["Close_rate"]) == ("B", 7.0)
+
+
+def test_catalog_stock_table(spark):
+    from barflow.sources.catalog import create_stock_table, insert_stock_rows
+
+    location = new_work_dir(spark, "test-catalog")
+    name = create_stock_table(spark, "prices_test", "stock", location)
+    rows = ops.stock_rows_with_ids(ops.stock_conform(_sample(spark)), 1)
+    insert_stock_rows(rows, name)
+    insert_stock_rows(rows.where(F.col("StockName") == "B"), name)
+    stored = spark.table(name)
+    assert stored.count() == 5 and stored.where("StockName = 'A'").count() == 3
