@@ -52,8 +52,9 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
 
     Executor-side Python (pandas state functions) refers to the package's
     modules; this zips the package into the shared folder and registers it
-    with ``addPyFile`` once per Spark context.  Harmless where the package is
-    already installed on the executors.
+    with ``addPyFile`` once per Spark context.  When the shared folder is not
+    a mounted file system (HDFS, object stores), the package is expected to be
+    installed on the executors, as cluster deployments do, and nothing is shipped.
     """
     import zipfile
 
@@ -63,6 +64,9 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
         return
     name = os.path.basename(package_dir)
     target_dir = new_work_dir(spark, "pyfiles")
+    if "://" in target_dir and not target_dir.startswith("file:"):
+        _SHIPPED.add(token)
+        return
     local_dir = target_dir[len("file:"):] if target_dir.startswith("file:") else target_dir
     os.makedirs(local_dir, exist_ok=True)
     archive = os.path.join(local_dir, f"{name}.zip")
