@@ -161,3 +161,25 @@ def test_exact_means_do_not_depend_on_order(spark):
     a = rolling.rolling_avg(bars.repartition(7), (20,)).orderBy("Date").collect()
     b = rolling.rolling_avg(bars.coalesce(1), (20,)).orderBy("Date").collect()
     assert [r["Close_ma20"] for r in a] == [r["Close_ma20"] for r in b]
+
+
+def test_incremental_equals_full_recompute(spark):
+    from barflow.plans.stock import rolling_incremental
+
+    start = dt.date(2020, 1, 1)
+    hist, new = [], []
+    for sym, n_hist, n_new in (("LONG", 450, 30), ("SHORT", 12, 25), ("NEWSYM", 0, 40), ("OLDONLY", 60, 0)):
+        for i in range(n_hist + n_new):
+            day = start + dt.timedelta(days=i // 3)  # three bars per day
+            row = (sym, day, float(i % 7), float(i % 5), 1.0, float(i), float(i % 11) / 3, i * 10)
+            (hist if i < n_hist else new).append(row)
+    # New bars must come after each symbol's last stored day.
+    last = {}
+    for r in hist:
+        last[r[0]] = max(last.get(r[0], r[1]), r[1])
+    new = [r for r in new if r[0] not in last or r[1] > last[r[0]]]
+    h, n = _bars(spark, hist), _bars(spark, new)
+    got = rolling_incremental(h, n)
+    full = rolling.rolling_avg(h.unionByName(n)).join(n, list(n.columns), "left_semi")
+    assert got.count() == len(new)
+    assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
