@@ -69,11 +69,31 @@ def avg_grouping_sets(bars: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return out.select(*by, "Averages", *PERIOD_KEYS, *[f"avg_{m}" for m in MEASURES])
 
 
+def _finest_sums(bars: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Exact unit sums and counts per (by, Year, Quarter, Month, Week): one scan, one shuffle."""
+    aggs = []
+    for m in MEASURES:
+        aggs += [wide_sum(m).alias(f"_s_{m}"), F.count(units(m)).alias(f"_c_{m}")]
+    return with_calendar(bars).groupBy(*by, *PERIOD_KEYS).agg(*aggs)
+
+
 def avg_union_all(bars: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The four level reports stacked, period keys a level lacks set to typed NULL."""
+    """The four level reports stacked, period keys a level lacks set to typed NULL.
+
+    The bars are summed once at the finest level (a week within a month);
+    each level then adds up those exact sums, so every mean is still taken
+    over the daily rows themselves and the four reports share one scan.
+    """
+    by = list(by)
+    finest = _finest_sums(bars, by)
     parts = []
     for level, keys in LEVELS.items():
-        part = avg_level(bars, level, by)
+        part = finest.groupBy(*by, *keys).agg(
+            *[
+                mean_from_units(F.sum(f"_s_{m}"), F.sum(f"_c_{m}"), m).alias(f"avg_{m}")
+                for m in MEASURES
+            ]
+        )
         for k in PERIOD_KEYS:
             if k not in keys:
                 part = part.withColumn(k, F.lit(None).cast("int"))
