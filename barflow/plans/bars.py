@@ -31,7 +31,7 @@ def bars_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.bars_rejected(quote_rows(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect) for the bar cast and cleaning, used by the
+# Equivalent SQL (DuckDB dialect) for the bar cast and cleaning, used by the
 # tests to check the Spark jobs.  The views are named after the tables.
 
 _SQL_NUMBER = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"

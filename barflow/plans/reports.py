@@ -52,7 +52,7 @@ def stock_period_report_by_symbol(spark: SparkSession, tables_dir: str) -> DataF
     return periods.avg_grouping_sets(stored, by=["StockName"])
 
 
-# Reference SQL (DuckDB dialect).  Means are exact unit sums divided once, as
+# Equivalent SQL (DuckDB dialect).  Means are exact unit sums divided once, as
 # in :mod:`barflow.functions.exact`; ``%U`` is the Sunday week.
 
 def _mean_sql(m: str) -> str:
