@@ -1,7 +1,6 @@
 """Calendar period reports over the clean bars and over the stored table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barflow.operators import periods
 from barflow.plans.bars import clean_bars
