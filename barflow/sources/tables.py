@@ -64,9 +64,12 @@ def stock_table_scan(spark: SparkSession, location: str, symbol: str | None = No
 
     ``fmt="jdbc"`` reads a database table; pass ``partitionColumn="id"``,
     ``lowerBound``, ``upperBound`` and ``numPartitions`` in ``options`` so the
-    read is split into parallel range queries.
+    read is split into parallel range queries.  ``fmt="table"`` reads a
+    catalog table named by ``location``.
     """
-    if fmt == "jdbc":
+    if fmt == "table":
+        stock = spark.table(location)
+    elif fmt == "jdbc":
         stock = spark.read.format("jdbc").options(**(options or {})).load()
     else:
         stock = spark.read.format(fmt).options(**(options or {})).load(location)

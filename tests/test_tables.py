@@ -97,3 +97,20 @@ def test_replace_symbols_swaps_only_repaired_symbols(spark):
     repaired = _bars(spark, [("A", d, 7.0, 7.0, 7.0, 7.0, 7.0, 70)])
     out = replace_symbols(table, repaired).collect()
     assert sorted((r["StockName"], r["Close"]) for r in out) == [("A", 7.0), ("B", 1.0)]
+
+
+def test_stock_scan_reads_jdbc_in_parallel_ranges(spark):
+    from barflow.sources.tables import stock_table_scan
+
+    url = "jdbc:derby:memory:barflow_scan;create=true"
+    driver = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    rows = ops.stock_rows_with_ids(ops.stock_conform(_sample(spark)), 1)
+    (rows.write.format("jdbc").options(url=url, dbtable="stock", **driver)
+     .option("createTableColumnTypes", "StockName VARCHAR(20)").mode("overwrite").save())
+    opts = {"url": url, "dbtable": "stock", "partitionColumn": "id", "lowerBound": "1", "upperBound": "4",
+            "numPartitions": "3", **driver}
+    scanned = stock_table_scan(spark, "", fmt="jdbc", options=opts)
+    assert scanned.rdd.getNumPartitions() == 3
+    assert sorted(r["id"] for r in scanned.collect()) == [1, 2, 3, 4]
+    one = stock_table_scan(spark, "", symbol="A", fmt="jdbc", options=opts)
+    assert one.count() == 3 and one.columns == ["id", "StockName", "Date", "Open", "High", "Low", "Close", "AdjClose", "Volume"]
