@@ -8,34 +8,42 @@ from barflow.sources.tables import read_table, stock_as_bars
 
 
 def bar_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year, quarter, month and Sunday week of every date that has a clean bar."""
     return periods.bar_calendar(clean_bars(spark, tables_dir))
 
 
 def avg_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of each measure per calendar year, over all clean bars."""
     return periods.avg_level(clean_bars(spark, tables_dir), "YEARLY")
 
 
 def avg_quarterly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of each measure per year and quarter, over all clean bars."""
     return periods.avg_level(clean_bars(spark, tables_dir), "QUARTERLY")
 
 
 def avg_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of each measure per year, quarter and month, over all clean bars."""
     return periods.avg_level(clean_bars(spark, tables_dir), "MONTHLY")
 
 
 def avg_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of each measure per year, quarter, month and Sunday week (a week split by a month end gives two rows)."""
     return periods.avg_level(clean_bars(spark, tables_dir), "WEEKLY")
 
 
 def avg_grouping_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four levels in one labelled report (one scan, no grand total)."""
     return periods.avg_grouping_sets(clean_bars(spark, tables_dir))
 
 
 def avg_union_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four level reports stacked, missing period keys NULL."""
     return periods.avg_union_all(clean_bars(spark, tables_dir))
 
 
 def period_report_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled report computed separately for every symbol."""
     return periods.avg_grouping_sets(clean_bars(spark, tables_dir), by=["StockName"])
 
 
