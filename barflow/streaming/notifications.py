@@ -39,3 +39,25 @@ def run_key_stream(spark: SparkSession, events_path: str, loaded_files: DataFram
         rejects.writeStream.format("parquet").option("path", rejects_sink)
         .option("checkpointLocation", checkpoint + "/rejects")
     )
+
+
+def run_notified_publisher(spark: SparkSession, events_path: str, loaded_files_path: str, bucket_root: str,
+                           topic_path: str, quarantine_path: str, checkpoint: str,
+                           max_files_per_trigger: int | None = None) -> None:
+    """Publish the files the queue announces, as they are announced.
+
+    Each micro-batch of queue messages quarantines unusable ones, takes the
+    created CSV keys not yet in the loaded-files table, reads exactly those
+    files from the bucket, publishes their lines and records them as loaded.
+    Keys recorded by earlier micro-batches (or earlier runs) are never read
+    again; a replayed micro-batch rewrites its own topic folder.
+    """
+    from barflow.plans.pipeline import publish_new_files
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        publish_new_files(spark, batch, loaded_files_path, bucket_root, topic_path, quarantine_path)
+        batch.unpersist()
+
+    events = event_stream(spark, events_path, max_files_per_trigger)
+    run_available_now(events.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint))
