@@ -4,6 +4,8 @@ import datetime as dt
 import math
 
 
+from pyspark.sql import functions as F
+
 from barflow.operators import clean, periods, rolling
 from barflow.schemas import BAR_SCHEMA
 
@@ -183,3 +185,15 @@ def test_incremental_equals_full_recompute(spark):
     full = rolling.rolling_avg(h.unionByName(n)).join(n, list(n.columns), "left_semi")
     assert got.count() == len(new)
     assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
+
+
+def test_symbol_results_do_not_depend_on_other_symbols(spark, sf001):
+    from barflow.plans.bars import clean_bars
+
+    bars = clean_bars(spark, sf001)
+    everything = rolling.rolling_avg(bars)
+    for sym in [r["StockName"] for r in bars.groupBy("StockName").count().orderBy("count").collect()[-2:]]:
+        alone = rolling.rolling_avg(bars.where(F.col("StockName") == sym))
+        mine = everything.where(F.col("StockName") == sym)
+        assert alone.count() == mine.count() > 0
+        assert alone.exceptAll(mine).count() == 0
