@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 @pytest.fixture(scope="session")
 def spark():
     builder = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .appName("barflow-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
