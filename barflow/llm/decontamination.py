@@ -6,15 +6,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.tables import arrow_pass, keeping_columns, stored
-from barflow.llm.words import ALPHANUMERIC, Words, covered, split
+from barflow.llm.words import ALPHANUMERIC, Words, split
 
-SHARD_BYTES = 4 << 20
 BLOCK_BYTES = 16 << 20
-MATCHES = "n_words long, matches array<struct<item_id:string,doc_word:long,item_word:long,n_words:long>>"
+MATCH = "array<struct<doc_word:long,n_words:long,item_id:string,item_word:long>>"
 
 
 @dataclass
@@ -96,20 +95,21 @@ def _match(batch: pa.RecordBatch, tests: TestSuffixes) -> dict[str, pa.Array]:
     item = tests.item[rows[:, 1]]
     doc = np.searchsorted(shard.first, rows[:, 0], side="right") - 1
     matches = pa.StructArray.from_arrays([
-        pa.array(tests.ids, pa.string()).take(pa.array(item)), pa.array(rows[:, 0] - shard.first[doc]),
-        pa.array(rows[:, 1] - tests.first[item]), pa.array(rows[:, 2])], ["item_id", "doc_word", "item_word", "n_words"])
+        pa.array(rows[:, 0] - shard.first[doc]), pa.array(rows[:, 2]), pa.array(tests.ids, pa.string()).take(pa.array(item)),
+        pa.array(rows[:, 1] - tests.first[item])], ["doc_word", "n_words", "item_id", "item_word"])
     ends = np.searchsorted(rows[:, 0], shard.first)
     return {"n_words": pa.array(shard.counts), "matches": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), matches)}
 
 
-def _summary(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-    hits, items = [], []
-    for n, matches in zip(batch.column("n_words").to_pylist(), batch.column("matches")):
-        matches = matches.as_py() or []
-        start = np.array([m["doc_word"] for m in matches], dtype=np.int64)
-        hits.append(int(covered(start, np.array([m["n_words"] for m in matches], dtype=np.int64), n).sum()) if matches else 0)
-        items.append(sorted({m["item_id"] for m in matches} - {None}))
-    return {"n_hit": pa.array(hits, pa.int64()), "items": pa.array(items, pa.list_(pa.string()))}
+def _covered_words(matches: Column) -> Column:
+    """Words inside any match; ``matches`` are sorted by their first word."""
+    def add(done: Column, m: Column) -> Column:
+        end = m["doc_word"] + m["n_words"]
+        new = F.greatest(F.lit(0).cast("long"), end - F.greatest(done["end"], m["doc_word"]))
+        return F.struct(F.greatest(done["end"], end).alias("end"), (done["total"] + new).alias("total"))
+
+    none = F.lit(0).cast("long")
+    return F.aggregate(matches, F.struct(none.alias("end"), none.alias("total")), add, lambda done: done["total"])
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -135,16 +135,19 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     n_blocks = -(-size // BLOCK_BYTES) or 1
     names = {"n_words", "matches", "n_hit", "items"}
     found = docs.select(*[docs[f"`{c}`"] for c in docs.columns if c.lower() not in names])
-    previous = F.array().cast("array<struct<item_id:string,doc_word:long,item_word:long,n_words:long>>")
+    previous = F.array().cast(MATCH)
     for block in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).collect()
         tests = TestSuffixes.of([r["item_id"] for r in rows], [r["text"] for r in rows], window)
         found = found.withColumn("__before", previous)
-        found = arrow_pass(found, lambda batch, tests=tests: _match(batch, tests), MATCHES, keep=True,
-                           max_bytes=SHARD_BYTES)
+        found = arrow_pass(found, lambda batch, tests=tests: _match(batch, tests), f"n_words long, matches {MATCH}",
+                           keep=True)
         found = found.withColumn("matches", F.concat("__before", "matches")).drop("__before")
         previous = F.col("matches")
-    return arrow_pass(found, _summary, "n_hit long, items array<string>", keep=True, texts=False)
+    found = found.withColumn("matches", F.array_sort("matches"))
+    ids = F.transform("matches", lambda m: m["item_id"])
+    return found.withColumn("n_hit", _covered_words(F.col("matches"))).withColumn(
+        "items", F.array_sort(F.array_distinct(F.filter(ids, lambda i: i.isNotNull()))))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:

@@ -32,6 +32,8 @@ def arrow_pass(df: DataFrame, step: Callable[[pa.RecordBatch], dict[str, pa.Arra
         for part in chunks(batches, max_bytes=max_bytes) if texts else batches:
             new = step(part)
             yield pa.RecordBatch.from_pydict({**{n: part.column(n) for n in kept_names}, **{n: new[n] for n in names}})
+        # The worker serves other tasks next; what this one has freed goes back to the machine.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, T.StructType([*kept_fields, *made]))
 
