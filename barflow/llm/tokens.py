@@ -55,7 +55,7 @@ class Encoder:
     by 64-bit hashes; the table of known ones starts anew at ``max_known`` pieces.
     """
 
-    def __init__(self, path: str, max_known: int = 2_000_000):
+    def __init__(self, path: str, max_known: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -65,8 +65,8 @@ class Encoder:
 
     def _forget(self) -> None:
         self.known = np.zeros(0, dtype=np.uint64)
-        self.begin = np.zeros(0, dtype=np.int64)
-        self.count = np.zeros(0, dtype=np.int64)
+        self.begin = np.zeros(0, dtype=np.int32)
+        self.count = np.zeros(0, dtype=np.int32)
         self.ids, self.used = np.zeros(1 << 16, dtype=np.uint32), 0
 
     def _learn(self, values: np.ndarray, pieces: list[str]) -> None:
@@ -112,7 +112,7 @@ class Encoder:
             self._learn(distinct[new], [raw[a:b].decode() for a, b in zip(start[where[new]], end[where[new]])])
             at = np.searchsorted(self.known, distinct)
         at = np.minimum(at, max(len(self.known) - 1, 0))
-        count = np.where(distinct == 0, int(end_id is not None), self.count[at] if len(self.known) else 0)[back]
+        count = np.where(distinct == 0, int(end_id is not None), self.count[at] if len(self.known) else 0)[back].astype(np.int64)
         begin = (self.begin[at] if len(self.known) else np.zeros(len(distinct), dtype=np.int64))[back]
         total = np.concatenate([[0], np.cumsum(count)])
         ids = self.ids[np.repeat(begin - total[:-1], count) + np.arange(total[-1])]
