@@ -19,7 +19,15 @@ def message_key(symbol: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one complete JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    # As the only element of an array, the text can hold nothing before or after the object.
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.json_object_keys(text).isNotNull() & F.coalesce(F.size(alone) == 1, F.lit(False))
+
+
+def _as_written(text: Column, name: str, value: Column) -> Column:
+    """``value``, or for a bare number its characters in ``text``, which parsing would shorten."""
+    number = F.regexp_extract(text, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(text.rlike(r":\s*-?[0-9]") & (number.try_cast("double") == value.try_cast("double")), number).otherwise(value)
 
 
 def decode_fields(messages: DataFrame, text: Column, keep: list[str]) -> DataFrame:
@@ -36,15 +44,16 @@ def decode_fields(messages: DataFrame, text: Column, keep: list[str]) -> DataFra
     keys = F.json_object_keys(text)
     parsed = messages.select(
         *[F.col(c) for c in keep],
-        keys.isNotNull().alias("_is_object"),
+        is_json_object(text).alias("_is_object"),
+        text.alias("_text"),
         F.coalesce(F.array_contains(keys, "AdjClose"), F.lit(False)).alias("_has_adj"),
         F.json_tuple(text, *names).alias(*slots),
     )
-    slot = dict(zip(names, slots))
+    slot = {n: _as_written(F.col("_text"), n, F.col(s)) for n, s in zip(names, slots)}
     cols = []
     for f in TEXT_FIELDS:
-        value = F.col(slot[f])
+        value = slot[f]
         if f == "AdjClose":
-            value = F.when(F.col("_has_adj"), value).otherwise(F.col(slot["Adj Close"]))
+            value = F.when(F.col("_has_adj"), value).otherwise(slot["Adj Close"])
         cols.append(F.when(F.col("_is_object"), value).alias(f))
     return parsed.select(*[F.col(c) for c in keep], "_is_object", *cols)

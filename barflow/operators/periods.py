@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.calendar import calendar_columns
-from barflow.functions.exact import mean_from_units, units, wide_sum
 from barflow.schemas import MEASURES
 
 PERIOD_KEYS = ("Year", "Quarter", "Month", "Week")
@@ -35,10 +34,8 @@ def with_calendar(bars: DataFrame) -> DataFrame:
 
 
 def measure_means() -> list[Column]:
-    """``avg_<measure>`` for the six measures, from exact unit sums."""
-    return [
-        mean_from_units(wide_sum(m), F.count(units(m)), m).alias(f"avg_{m}") for m in MEASURES
-    ]
+    """``avg_<measure>`` for the six measures."""
+    return [F.avg(m).alias(f"avg_{m}") for m in MEASURES]
 
 
 def avg_level(bars: DataFrame, level: str, by: Sequence[str] = ()) -> DataFrame:
@@ -70,10 +67,10 @@ def avg_grouping_sets(bars: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _finest_sums(bars: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Exact unit sums and counts per (by, Year, Quarter, Month, Week): one scan, one shuffle."""
+    """Sums and counts per (by, Year, Quarter, Month, Week): one scan, one shuffle."""
     aggs = []
     for m in MEASURES:
-        aggs += [wide_sum(m).alias(f"_s_{m}"), F.count(units(m)).alias(f"_c_{m}")]
+        aggs += [F.sum(F.col(m).cast("double")).alias(f"_s_{m}"), F.count(m).alias(f"_c_{m}")]
     return with_calendar(bars).groupBy(*by, *PERIOD_KEYS).agg(*aggs)
 
 
@@ -81,7 +78,7 @@ def avg_union_all(bars: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The four level reports stacked, period keys a level lacks set to typed NULL.
 
     The bars are summed once at the finest level (a week within a month);
-    each level then adds up those exact sums, so every mean is still taken
+    each level then adds up those sums, so every mean is still taken
     over the daily rows themselves and the four reports share one scan.
     """
     by = list(by)
@@ -90,7 +87,7 @@ def avg_union_all(bars: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     for level, keys in LEVELS.items():
         part = finest.groupBy(*by, *keys).agg(
             *[
-                mean_from_units(F.sum(f"_s_{m}"), F.sum(f"_c_{m}"), m).alias(f"avg_{m}")
+                F.try_divide(F.sum(f"_s_{m}"), F.sum(f"_c_{m}")).alias(f"avg_{m}")
                 for m in MEASURES
             ]
         )

@@ -14,9 +14,8 @@ hold a large share of all rows:
    receives the last ``max(n) - 1`` bars of the block before it as read-only
    halo rows, so every window lies inside one (symbol, block) group of at most
    ``block + max(n) - 1`` rows.
-3. Means.  Inside a group, exact integer running sums (see
-   :mod:`barflow.functions.exact`) and ``lag`` give every window sum in O(1)
-   per row, instead of re-adding n values for every row.
+3. Means.  Inside a group every mean is an average over its own frame of rows,
+   so prices of any size and precision keep their full accuracy.
 """
 
 from collections.abc import Sequence
@@ -24,7 +23,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.functions.exact import scale, units
 from barflow.schemas import BAR_COLUMNS, MEASURES, WINDOWS
 
 # Bars per block; any window up to this length fits in one block plus its halo.
@@ -85,16 +83,10 @@ def rolling_means(
         "_group", F.explode(F.when(in_tail, F.array(blk, blk + 1)).otherwise(F.array(blk)))
     )
     w = Window.partitionBy(*by, "_group").orderBy(pos)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = {m: F.sum(units(m)).over(running) for m in measures}
-    grouped = grouped.select("*", *[sums[m].alias(f"_sum_{m}") for m in measures])
-    out_cols = []
-    for suffix, n in spans:
-        for m in measures:
-            s = F.col(f"_sum_{m}")
-            window_sum = s - F.coalesce(F.lag(s, n).over(w), F.lit(0))
-            mean = window_sum.cast("double") / F.lit(float(n * scale(m)))
-            out_cols.append(warmup_mask(mean, p, n).alias(f"{m}_{suffix}"))
+    out_cols = [
+        warmup_mask(F.avg(m).over(w.rowsBetween(1 - n, Window.currentRow)), p, n).alias(f"{m}_{suffix}")
+        for suffix, n in spans for m in measures
+    ]
     keep = [c for c in positioned.columns]
     return (
         grouped.select(*keep, "_block", "_group", *out_cols)

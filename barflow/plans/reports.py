@@ -59,16 +59,10 @@ def stock_period_report_by_symbol(spark: SparkSession, tables_dir: str) -> DataF
     return periods.avg_grouping_sets(stored, by=["StockName"])
 
 
-# Equivalent SQL (DuckDB dialect).  Means are exact unit sums divided once, as
-# in :mod:`barflow.functions.exact`; ``%U`` is the Sunday week.
+# Equivalent SQL (DuckDB dialect); ``%U`` is the Sunday week.
 
 def _mean_sql(m: str) -> str:
-    u = f"CAST(round(\"{m}\" * 1000000) AS BIGINT)" if m != "Volume" else "Volume"
-    unit_scale = "1000000" if m != "Volume" else "1"
-    return (
-        f"CASE WHEN count({u}) > 0 THEN CAST(sum({u}) AS DOUBLE) / "
-        f"(CAST(count({u}) AS DOUBLE) * CAST({unit_scale} AS DOUBLE)) END AS avg_{m}"
-    )
+    return f'avg("{m}") AS avg_{m}'
 
 
 _MEANS_SQL = ",\n  ".join(_mean_sql(m) for m in ("Open", "High", "Low", "Close", "AdjClose", "Volume"))

@@ -2,7 +2,7 @@
 
 Messages are taken by (timestamp, partition, offset).  Per symbol the state
 holds the number of on-time bars so far, the greatest bar key seen and the
-exact unit values of the last ``max(n) - 1`` on-time bars, which is all a
+measures of the last ``max(n) - 1`` on-time bars, which is all a
 trailing window needs; it does not grow with history.  A bar whose key is at
 or before the greatest key seen is late: it gets NULL means and leaves the
 state unchanged (repair such symbols in batch).
@@ -18,7 +18,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from barflow.functions.exact import PRICE_UNITS_PER_ONE
 from barflow.session import ship_package
 from barflow.schemas import BAR_ORDER, MEASURES, PRICE_MEASURES, WINDOWS, ma_columns
 
@@ -28,7 +27,7 @@ STATE_SCHEMA = (
     "bars long, has_key boolean, key_date date, "
     + ", ".join(f"key_{m} {'bigint' if m == 'Volume' else 'double'}" for m in MEASURES)
     + ", "
-    + ", ".join(f"tail_{m} array<bigint>" for m in MEASURES)
+    + ", ".join(f"tail_{m} array<double>" for m in MEASURES)
 )
 
 INPUT_COLUMNS = ["topic", "partition", "offset", "timestamp", "StockName", "Date", *MEASURES]
@@ -43,12 +42,15 @@ def output_schema(windows=WINDOWS) -> str:
     return ", ".join(cols)
 
 
-def _units(values: pd.Series, measure: str) -> np.ndarray:
-    """Exact integer units, rounding half away from zero as Spark's ``round`` does."""
-    if measure not in PRICE_MEASURES:
-        return values.to_numpy(dtype=np.int64)
-    scaled = values.to_numpy(dtype=np.float64) * PRICE_UNITS_PER_ONE
-    return (np.sign(scaled) * np.floor(np.abs(scaled) + 0.5)).astype(np.int64)
+def trailing_means(values: np.ndarray, n: int) -> np.ndarray:
+    """Mean of each value and the ``n - 1`` before it, added in that order as a batch job does; NaN where there are fewer."""
+    means = np.full(len(values), np.nan)
+    if len(values) >= n:
+        total = np.zeros(len(values) - n + 1)
+        for k in range(n):
+            total += values[k:len(values) - n + 1 + k]
+        means[n - 1:] = total / n
+    return means
 
 
 def make_state_function(windows=WINDOWS, drop_repeats_in_batch: bool = False):
@@ -70,10 +72,10 @@ def make_state_function(windows=WINDOWS, drop_repeats_in_batch: bool = False):
             s = state.get
             bars, has_key = int(s[0]), bool(s[1])
             state_key = tuple(s[2:2 + 1 + len(MEASURES)])
-            tails = {m: np.asarray(s[3 + len(MEASURES) + i] or [], dtype=np.int64) for i, m in enumerate(MEASURES)}
+            tails = {m: np.asarray(s[3 + len(MEASURES) + i] or [], dtype=np.float64) for i, m in enumerate(MEASURES)}
         else:
             bars, has_key, state_key = 0, False, None
-            tails = {m: np.zeros(0, dtype=np.int64) for m in MEASURES}
+            tails = {m: np.zeros(0) for m in MEASURES}
 
         keys = list(zip(*[pdf[c].tolist() for c in BAR_ORDER]))
         distinct = sorted(set(keys) | ({state_key} if has_key else set()))
@@ -86,19 +88,11 @@ def make_state_function(windows=WINDOWS, drop_repeats_in_batch: bool = False):
 
         out = pdf.copy()
         out["is_late"] = late
-        positions = bars + np.cumsum(on_time)
         for m in MEASURES:
-            seq = np.concatenate([tails[m], _units(pdf.loc[on_time, m], m)])
-            cs = np.concatenate([[0], np.cumsum(seq)])
-            idx = len(tails[m]) + np.arange(int(on_time.sum()))
-            scale = PRICE_UNITS_PER_ONE if m in PRICE_MEASURES else 1
+            seq = np.concatenate([tails[m], pdf.loc[on_time, m].to_numpy(dtype=np.float64)])
             for n in windows:
                 col = np.full(len(pdf), np.nan)
-                ok = positions[on_time] >= n
-                lo = np.maximum(idx + 1 - n, 0)
-                sums = cs[idx + 1] - cs[lo]
-                col_on = np.where(ok, sums.astype(np.float64) / float(n * scale), np.nan)
-                col[on_time] = col_on
+                col[on_time] = trailing_means(seq, n)[len(tails[m]):]
                 out[f"{m}_ma{n}"] = col
             tails[m] = seq[-keep:] if keep else seq[:0]
 

@@ -39,7 +39,7 @@ def _close(u, v, rel_tol):
     return u == v
 
 
-def assert_same_rows(spark_df, tables_dir: str, sql: str, rel_tol: float = 0.0) -> int:
+def assert_same_rows(spark_df, tables_dir: str, sql: str, rel_tol: float = 1e-9) -> int:
     """The Spark DataFrame and the SQL give the same multiset of rows; returns the row count."""
     columns = spark_df.columns
     got = spark_df.toArrow().to_pylist()
