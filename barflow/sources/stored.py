@@ -13,6 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of its own file system; a failure to answer raises."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def append_batch_parquet(df: DataFrame, location: str, batch_id: int) -> None:
     """Write ``df`` as batch ``batch_id`` of the Parquet table at ``location``."""
     df.drop("batch_id").write.mode("overwrite").parquet(os.path.join(location, f"batch_id={int(batch_id)}"))
