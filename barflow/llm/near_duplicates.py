@@ -64,33 +64,35 @@ def _ball(value, bits: range) -> list:
 
 
 def fingerprint_links(points: DataFrame, max_distance: int = 4, bucket_limit: int = 1024) -> DataFrame:
-    """Links (``a``, ``b``) that connect all fingerprints at most ``max_distance`` (up to 5) bits apart.
+    """Links (``a``, ``b``) that connect all fingerprints at most ``max_distance`` (up to 4) bits apart.
 
-    Two such fingerprints differ in at most 2 bits of one 32-bit segment, so the
-    balls of radius 1 around their two segment values meet.  Every fingerprint is
-    entered in the table of each segment under the 33 values of its ball, and those
-    that meet under a value are compared in full.  A bucket yields links that
+    Two such fingerprints differ in at most 2 bits of the upper 32-bit segment or in
+    at most 1 bit of the lower.  Each is entered in a table for either segment:
+
+    * upper: under the 33 values within 1 bit, as balls of radius 1 meet if their
+      centres are 2 bits apart
+    * lower: under its own value, and if that has an even number of ones, under those
+      within 1 bit, too, as of two neighbours exactly one is even
+
+    Those that meet under a value are compared in full.  A bucket yields links that
     connect it, not all its pairs.
 
     Members of a bucket over ``bucket_limit`` are linked by whole-fingerprint balls
     instead: two are within ``max_distance`` bits exactly if balls of half that
     radius share a value, and all that share one are linked to the smallest.
     """
-    if not 0 <= max_distance <= 5:
-        raise ValueError("max_distance must lie between 0 and 5")
+    if not 0 <= max_distance <= 4:
+        raise ValueError("max_distance must lie between 0 and 4")
     low = F.col("fingerprint").bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1))
     high = F.shiftrightunsigned("fingerprint", SEGMENT_BITS)
     # Values of the upper segment are stored as their complements, which are negative, to keep the tables apart.
-    keys = F.array(*_ball(low, range(SEGMENT_BITS)), *[F.bitwise_not(k) for k in _ball(high, range(SEGMENT_BITS))])
-    entries = points.select("fingerprint", F.explode(keys).alias("key"))
-    buckets = stored(entries.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n"), F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"))
-        .where("n > 1"), "buckets")
-    near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
-    pairs = buckets.where("n = 2").select("a", "b").distinct().where(near)
-    several = (entries.join(buckets.where(f"n > 2 and n <= {bucket_limit}").select("key"), "key")
+    upper = F.array(*[F.bitwise_not(k) for k in _ball(high, range(SEGMENT_BITS))])
+    lower = F.when(F.bit_count(low) % 2 == 0, F.array(*_ball(low, range(SEGMENT_BITS)))).otherwise(F.array(low))
+    entries = points.select("fingerprint", F.explode(F.concat(upper, lower)).alias("key"))
+    buckets = stored(entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "buckets")
+    meeting = (entries.join(buckets.where(f"n <= {bucket_limit}").select("key"), "key")
                .groupBy("key").agg(F.collect_list("fingerprint").alias("members")).select("members").distinct())
-    links = pairs.unionByName(_grouped_links(several, max_distance))
+    links = _grouped_links(meeting, max_distance)
     crowded = buckets.where(f"n > {bucket_limit}").select("key")
     if not crowded.isEmpty():
         members = entries.join(crowded, "key").select("fingerprint").distinct()
