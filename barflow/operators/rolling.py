@@ -95,6 +95,28 @@ def rolling_means(
     )
 
 
+def crossings(means: DataFrame, fast: str, slow: str, by: Sequence[str] = ("StockName",), pos: str = "pos",
+              block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Bars at which ``fast`` changes from one side of ``slow`` to the other, with ``direction`` (up or down).
+
+    Averages that differ by no more than rounding have no side, and such bars are
+    passed over.  Each block of bars takes the last side before it from the blocks'
+    own last sides, so a symbol's bars need not meet in one task.
+    """
+    by = list(by)
+    gap = F.col(fast) - F.col(slow)
+    apart = F.abs(gap) > F.lit(1e-9) * F.greatest(F.abs(fast), F.abs(slow))
+    sided = (means.withColumn("_side", F.when(apart, F.signum(gap))).where(F.col("_side").isNotNull())
+             .withColumn("_block", F.floor((F.col(pos) - 1) / F.lit(block))))
+    last = sided.groupBy(*by, "_block").agg(F.max_by("_side", pos).alias("_last"))
+    carried = last.select(*by, "_block", F.lag("_last").over(Window.partitionBy(*by).orderBy("_block")).alias("_carried"))
+    before = F.coalesce(F.lag("_side").over(Window.partitionBy(*by, "_block").orderBy(pos)), F.col("_carried"))
+    return (sided.join(carried, [*by, "_block"]).withColumn("_before", before)
+            .where(F.col("_side") != F.col("_before"))
+            .withColumn("direction", F.when(F.col("_side") > 0, F.lit("up")).otherwise(F.lit("down")))
+            .drop("_side", "_block", "_carried", "_before"))
+
+
 def ma_spans(windows: Sequence[int] = WINDOWS) -> list[tuple[str, int]]:
     return [(f"ma{n}", n) for n in windows]
 

@@ -28,26 +28,28 @@ def clean_bar_stream(messages: DataFrame, watermark: str | None = None) -> DataF
 
 
 def copy_topic(spark: SparkSession, topic_path: str, sink: str, checkpoint: str,
-               max_files_per_trigger: int | None = None) -> None:
+               max_files_per_trigger: int | None = None, fmt: str = "parquet",
+               options: dict | None = None) -> None:
     """Copy the topic from its earliest offsets into a Parquet sink, every message once.
 
     The file sink commits each micro-batch in its own log, so a replay after
     a failure does not add rows twice.
     """
-    messages = subscribe(spark, "price_bars", topic_path, max_per_trigger=max_files_per_trigger)
+    messages = subscribe(spark, "price_bars", topic_path, fmt, options, max_files_per_trigger)
     run_available_now(
         messages.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
     )
 
 
 def run_clean_bars(spark: SparkSession, topic_path: str, sink: str, checkpoint: str,
-                   max_files_per_trigger: int | None = None, watermark: str | None = None) -> None:
+                   max_files_per_trigger: int | None = None, watermark: str | None = None,
+                   fmt: str = "parquet", options: dict | None = None) -> None:
     """Run the cleaning stream over what the topic holds now, then stop cleanly.
 
     Running it again on the same checkpoint continues from the last committed
     offsets and still drops bars seen in earlier runs.
     """
-    messages = subscribe(spark, "price_bars", topic_path, max_per_trigger=max_files_per_trigger)
+    messages = subscribe(spark, "price_bars", topic_path, fmt, options, max_files_per_trigger)
     run_available_now(
         clean_bar_stream(messages, watermark).writeStream.format("parquet").option("path", sink)
         .option("checkpointLocation", checkpoint)
