@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barflow.operators.lateness import flag_late
 from barflow.operators.rolling import crossings, rolling_avg
+from barflow.operators.stock import limits_broken, stock_conform
 from barflow.plans import lookup, messages, pipeline, stock
 from barflow.schemas import BAR_SCHEMA
 from barflow.session import new_work_dir
@@ -102,3 +103,9 @@ def test_crossings_pass_over_equal_averages(spark):
     for block in (1, 3, 100):
         got = [(r["pos"], r["direction"]) for r in crossings(means, "fast", "slow", block=block).orderBy("pos").collect()]
         assert got == [(6, "down"), (9, "up"), (12, "down")]
+
+
+def test_broken_limits_are_named_in_table_order(spark):
+    bars = spark.createDataFrame([("X" * 21, DAY, 1.0, 2e4, 1.0, 1.0, -1e4, 1 << 31), ("Y", DAY, *[9999.0] * 5, 1)], BAR_SCHEMA)
+    rows = {r["StockName"]: r["broken"] for r in stock_conform(bars).withColumn("broken", limits_broken()).collect()}
+    assert rows == {"X" * 21: ["StockName", "High_rate", "AdjClose_rate", "Volume"], "Y": []}
