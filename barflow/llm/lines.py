@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.tables import arrow_pass, keeping_columns, stored
+from barflow.llm.tables import arrow_pass, join_spread, keeping_columns, stored
 from barflow.llm.words import NOT_SPACE, sequence_hashes, split
 
 DIGITS = np.zeros(256, dtype=bool)
@@ -75,9 +75,10 @@ def drop_recurring_lines(docs: DataFrame, min_layouts: int = 5, min_words: int =
     lines = stored(arrow_pass(
         docs.select("doc_id", "text").where("doc_id is not null"), lambda batch: _templates(batch, min_words, literal),
         f"doc_id {id_type}, line int, template long, layout long"), "lines")
-    recurring = (lines.groupBy("template", "layout").agg(F.lit(1).alias("one"))
-                 .groupBy("template").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_layouts).select("template"))
-    by_doc = lines.join(recurring, "template").groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    recurring = (lines.groupBy("template", "layout").agg(F.count(F.lit(1)).alias("n"))
+                 .groupBy("template").agg(F.count(F.lit(1)).alias("layouts"), F.sum("n").alias("n"))
+                 .where(F.col("layouts") >= min_layouts).drop("layouts"))
+    by_doc = join_spread(lines, recurring, ["template"]).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
     return keeping_columns(docs, lambda own: arrow_pass(
         own.join(by_doc, "doc_id", "left"), _without_lines, "text string, n_dropped_lines long", keep=True),
         "n_dropped_lines")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.components import connected_components
-from barflow.llm.tables import arrow_pass, keeping_columns, stored
+from barflow.llm.tables import arrow_pass, join_spread, keeping_columns, stored
 
 SEGMENT_BITS = 32
 
@@ -93,9 +93,9 @@ def fingerprint_links(points: DataFrame, max_distance: int = 4, bucket_limit: in
     meeting = (entries.join(buckets.where(f"n <= {bucket_limit}").select("key"), "key")
                .groupBy("key").agg(F.collect_list("fingerprint").alias("members")).select("members").distinct())
     links = _grouped_links(meeting, max_distance)
-    crowded = buckets.where(f"n > {bucket_limit}").select("key")
+    crowded = buckets.where(f"n > {bucket_limit}")
     if not crowded.isEmpty():
-        members = entries.join(crowded, "key").select("fingerprint").distinct()
+        members = join_spread(entries, crowded, ["key"]).select("fingerprint").distinct()
         links = links.unionByName(_ball_links(members, max_distance))
     return links.distinct()
 
@@ -137,13 +137,13 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     """
     prints = stored(arrow_pass(docs.select("doc_id", "text"), lambda batch: _fingerprints(batch, shingle_words),
                                f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, fingerprint long"), "fingerprints")
-    points = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "points")
+    points = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")), "points")
     reach = connected_components(fingerprint_links(points, max_distance, bucket_limit))
     labelled = points.join(reach.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
     smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = labelled.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select(
+    groups = labelled.join(smallest, "component").select("fingerprint", "component_id", "n")
+    return join_spread(prints, groups, ["fingerprint"]).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 

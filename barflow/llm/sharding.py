@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.tables import stored, with_rank
+from barflow.llm.tables import join_spread, stored, with_rank
 
 
 def _quota(total: int, shards: int) -> list[int]:
@@ -54,8 +54,8 @@ def propagate_labels(linked: DataFrame, quotas: list[int], rounds: int = 8) -> D
         score = F.struct(F.col("n"), (-F.col("shard")).alias("last"))
         best = by_shard.where(F.col("shard").isin(open_shards)).groupBy("group").agg(F.max(score).alias("best"))
         wishes = by_shard.join(best, "group").where(F.col("best") > score).select(
-            "group", "shard", (-F.col("best.last")).alias("to"))
-        asking = stored(linked.join(wishes, ["group", "shard"], "left"), "labels")
+            "group", "shard", (-F.col("best.last")).alias("to"), "n")
+        asking = stored(join_spread(linked, wishes, ["group", "shard"], "left"), "labels")
         wanted = {(r["shard"], r["to"]): r["n"] for r in asking.where("to is not null").groupBy("shard", "to")
                   .agg(F.count(F.lit(1)).alias("n")).collect()}
         allowed = _allowed_moves(wanted, room)
@@ -84,8 +84,8 @@ def assign_shards(docs: DataFrame, shards: int = 24, rounds: int = 8) -> DataFra
     rows = stored(docs.select(
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
         F.xxhash64(text, F.octet_length(text)).alias("group"), F.monotonically_increasing_id().alias("row")), "rows")
-    groups = rows.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("group")
-    marked = stored(rows.join(groups.withColumn("linked", F.lit(True)), "group", "left")
+    groups = rows.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    marked = stored(join_spread(rows, groups.withColumn("linked", F.lit(True)), ["group"], "left")
                     .withColumn("linked", F.coalesce("linked", F.lit(False))), "rows")
     counts = {r["linked"]: r["n"] for r in marked.groupBy("linked").agg(F.count(F.lit(1)).alias("n")).collect()}
     quotas = _quota(sum(counts.values()), shards)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.tables import arrow_pass, keeping_columns, stored
+from barflow.llm.tables import arrow_pass, join_spread, keeping_columns, stored
 from barflow.llm.words import Words, covered, sequence_hashes, sliding_min, split, window_hashes
 
 ANCHOR_WORDS = 8
@@ -104,18 +104,21 @@ def drop_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     marks = stored(arrow_pass(texts, lambda batch: _anchors(batch, width),
                               f"doc_id {id_type}, anchor long, content long"), "anchors")
-    contents = marks.groupBy("content").agg(F.min("doc_id").alias("first_id"))
-    shared = marks.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a != b")
-    anchors = (marks.join(shared.select("anchor"), "anchor").join(contents, "content").where("doc_id = first_id")
+    count = F.count(F.lit(1)).alias("n")
+    contents = marks.groupBy("content").agg(F.min("doc_id").alias("first_id"), count)
+    shared = marks.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b"), count).where("a != b")
+    by_text = stored(join_spread(marks.select("doc_id", "content").distinct(), contents, ["content"]), "contents")
+    firsts = by_text.where("doc_id = first_id").select("doc_id", "content")
+    anchors = (join_spread(marks, shared.select("anchor", "n"), ["anchor"]).join(firsts, ["doc_id", "content"])
                .groupBy("doc_id", "content").agg(F.collect_set("anchor").alias("anchors")))
     windows = stored(arrow_pass(texts.join(anchors, "doc_id"), lambda batch: _shared_windows(batch, width),
                                 f"doc_id {id_type}, content long, start int, window long"), "windows")
-    firsts = (windows.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-              .where("first_id < last_id").select("window", "first_id"))
-    repeats = (windows.join(firsts, "window").where("doc_id > first_id")
+    recurring = (windows.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), count)
+                 .where("first_id < last_id").drop("last_id"))
+    repeats = (join_spread(windows, recurring, ["window"]).where("doc_id > first_id")
                .groupBy("doc_id", "content").agg(F.collect_set("start").alias("starts")))
     # A later copy of a whole text loses all words, which an empty list stands for.
-    copies = (marks.select("doc_id", "content").distinct().join(contents, "content").where("doc_id > first_id")
+    copies = (by_text.where("doc_id > first_id")
               .select("doc_id", "content", F.array().cast("array<int>").alias("starts")))
     by_doc = (repeats.unionByName(copies).groupBy("doc_id")
               .agg(F.collect_list(F.struct("content", "starts")).alias("repeats")))

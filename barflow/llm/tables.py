@@ -12,6 +12,9 @@ from pyspark.sql import types as T
 from barflow.session import new_work_dir, ship_package
 from barflow.llm.words import CHUNK_BYTES, chunks
 
+# A key is frequent if it has more than one in this many of all rows; so there are fewer such keys than this.
+FREQUENT = 1000
+
 
 def arrow_pass(df: DataFrame, step: Callable[[pa.RecordBatch], dict[str, pa.Array]], schema: str,
                keep: bool = False, texts: bool = True, max_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -62,6 +65,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def join_spread(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` with ``groups``, one row per key, so that no task has to take in a large group whole.
+
+    ``groups`` also has the number ``n`` of each key's rows, which is left out of the
+    result.  Keys that are :data:`FREQUENT` by it are broadcast, as their number is
+    bounded, and their rows stay where they are.  Only the rows of other keys are
+    shuffled.  ``how`` is ``inner`` or ``left``.
+    """
+    groups = stored(groups, "groups")
+    total = groups.agg(F.sum("n")).first()[0] or 0
+    frequent = F.broadcast(groups.where(F.col("n") * FREQUENT > total).drop("n"))
+    others = groups.where(F.col("n") * FREQUENT <= total).drop("n")
+    rest = rows.join(frequent.select(*keys), keys, "left_anti")
+    return rows.join(frequent, keys).unionByName(rest.join(others, keys, how))
+
+
 def parallelism(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
