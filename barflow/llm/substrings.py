@@ -105,9 +105,10 @@ def drop_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     marks = stored(arrow_pass(texts, lambda batch: _anchors(batch, width),
                               f"doc_id {id_type}, anchor long, content long"), "anchors")
     count = F.count(F.lit(1)).alias("n")
-    contents = marks.groupBy("content").agg(F.min("doc_id").alias("first_id"), count)
+    pairs = stored(marks.select("doc_id", "content").distinct(), "contents")
+    contents = pairs.groupBy("content").agg(F.min("doc_id").alias("first_id"), count)
     shared = marks.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b"), count).where("a != b")
-    by_text = stored(join_spread(marks.select("doc_id", "content").distinct(), contents, ["content"]), "contents")
+    by_text = join_spread(pairs, contents, ["content"])
     firsts = by_text.where("doc_id = first_id").select("doc_id", "content")
     anchors = (join_spread(marks, shared.select("anchor", "n"), ["anchor"]).join(firsts, ["doc_id", "content"])
                .groupBy("doc_id", "content").agg(F.collect_set("anchor").alias("anchors")))
