@@ -1,4 +1,4 @@
-"""Even shards that keep linked documents together, by balanced label propagation."""
+"""Even shards that keep linked documents together: whole groups by size, the rest by balanced label propagation."""
 
 from __future__ import annotations
 
@@ -13,6 +13,39 @@ def _quota(total: int, shards: int) -> list[int]:
     return [total // shards + (k < total % shards) for k in range(shards)]
 
 
+def plan_groups(sizes: dict[int, int], quotas: list[int]) -> tuple[list[tuple[int, int, int, int]], list[int]]:
+    """Where groups find room for all their members, given how many groups there are of each size.
+
+    Returns runs (``size``, ``first``, ``last``, ``shard``) of groups, numbered from 0
+    within their size, and the places per shard for members of all other groups.
+    The largest groups choose first.  One that fits nowhere takes the largest
+    rooms, so it fills a shard, and there are fewer such groups than shards.
+    """
+    room, apart, runs = list(quotas), [0] * len(quotas), []
+    for size in sorted(sizes, reverse=True):
+        first = 0
+        for shard, free in enumerate(room):
+            n = min(sizes[size] - first, free // size)
+            if n:
+                runs.append((size, first, first + n - 1, shard))
+                room[shard] -= n * size
+                first += n
+        for _ in range(first, sizes[size]):
+            left = size
+            for shard in sorted(range(len(room)), key=lambda k: -room[k]):
+                n = min(left, room[shard])
+                room[shard] -= n
+                apart[shard] += n
+                left -= n
+    return runs, apart
+
+
+def _place(places: list[int]) -> Column:
+    """The shard of the row numbered ``__rank``, if rows take so many ``places`` of each shard in turn."""
+    ends = [F.lit(sum(places[:k + 1])).cast("long") for k in range(len(places))]
+    return F.size(F.filter(F.array(*ends), lambda end: end <= F.col("__rank"))).cast("int")
+
+
 def _allowed_moves(wanted: dict[tuple[int, int], int], room: list[int]) -> dict[tuple[int, int], int]:
     """How many of the ``wanted`` moves between two shards may happen.
 
@@ -36,71 +69,81 @@ def _lookup(values: dict[tuple[int, int], int], *keys: str) -> Column:
     return F.coalesce(F.try_element_at(F.create_map(*pairs), F.concat_ws(">", *keys)), F.lit(0))
 
 
-def propagate_labels(linked: DataFrame, quotas: list[int], rounds: int = 8) -> DataFrame:
+def propagate_labels(linked: DataFrame, quotas: list[int]) -> DataFrame:
     """Move members of groups (``row``, ``group``, ``shard``) towards the shard that holds most of their group.
 
-    In each round a member looks for the shard with most of its neighbours, among
-    those with room, and asks to move there if its own has fewer.  Moves are granted
-    by number, so that no shard exceeds its quota, and stop when none is left or
-    after ``rounds``.  Groups meet as counts by shard, never as lists of members.
+    In each round a member looks for the shard with most of its neighbours, and asks
+    to move there if its own has fewer.  Moves are granted by number, so that no shard
+    exceeds its quota.  Shards with room are asked first; once they grant nothing,
+    members of full shards change places.  It ends when no move is granted at all,
+    which it must, as every move brings more members of a group together.  Groups
+    meet as counts by shard, never as lists of members.
     """
-    shards = len(quotas)
-    for _ in range(rounds):
+    shards, only_open = len(quotas), True
+    while True:
         by_shard = linked.groupBy("group", "shard").agg(F.count(F.lit(1)).alias("n"))
         used = {r["shard"]: r["n"] for r in linked.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect()}
         room = [quotas[k] - used.get(k, 0) for k in range(shards)]
-        open_shards = [k for k in range(shards) if room[k] > 0] or list(range(shards))
+        asked = [k for k in range(shards) if room[k] > 0 or not only_open]
         # Ties go to the smaller shard, so that two halves of a group don't just change places.
         score = F.struct(F.col("n"), (-F.col("shard")).alias("last"))
-        best = by_shard.where(F.col("shard").isin(open_shards)).groupBy("group").agg(F.max(score).alias("best"))
+        best = by_shard.where(F.col("shard").isin(asked)).groupBy("group").agg(F.max(score).alias("best"))
         wishes = by_shard.join(best, "group").where(F.col("best") > score).select(
             "group", "shard", (-F.col("best.last")).alias("to"), "n")
         asking = stored(join_spread(linked, wishes, ["group", "shard"], "left"), "labels")
         wanted = {(r["shard"], r["to"]): r["n"] for r in asking.where("to is not null").groupBy("shard", "to")
                   .agg(F.count(F.lit(1)).alias("n")).collect()}
         allowed = _allowed_moves(wanted, room)
-        if not allowed:
-            break
-        ranked = with_rank(asking.where("to is not null"), ["shard", "to"], ["row"], "__rank", ["row"])
-        moved = F.when(F.col("__rank") < _lookup(allowed, "shard", "to"), F.col("to")).otherwise(F.col("shard"))
-        linked = stored(ranked.select("row", "group", moved.alias("shard")).unionByName(
-            asking.where("to is null").select("row", "group", "shard")), "labels")
-    return linked
+        if not allowed and not only_open:
+            return linked
+        only_open = bool(allowed)
+        if allowed:
+            ranked = with_rank(asking.where("to is not null"), ["shard", "to"], ["row"], "__rank", ["row"])
+            moved = F.when(F.col("__rank") < _lookup(allowed, "shard", "to"), F.col("to")).otherwise(F.col("shard"))
+            linked = stored(ranked.select("row", "group", moved.alias("shard")).unionByName(
+                asking.where("to is null").select("row", "group", "shard")), "labels")
 
 
-def assign_shards(docs: DataFrame, shards: int = 24, rounds: int = 8) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
     """Deal documents to ``shards`` shards whose row counts differ by at most one, equal texts together.
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text and 8 for the id),
     ``text_crc32``, ``shard`` and ``slot``, the row's place in its shard from 0.
 
-    Documents of equal text are linked.  They start evenly spread and move by
-    :func:`propagate_labels`; a group larger than a shard fills several.  All other
+    Documents of equal text are a group.  Groups go whole to a shard with room for
+    them, see :func:`plan_groups`.  Those that fit nowhere, such as one larger than a
+    shard, fill several and are drawn together by :func:`propagate_labels`.  All other
     documents then take the places left.  Texts are read once and never shuffled.
 
     A null text is an empty one.  Repeated rows are placed one by one.
     """
+    spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
     rows = stored(docs.select(
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
         F.xxhash64(text, F.octet_length(text)).alias("group"), F.monotonically_increasing_id().alias("row")), "rows")
-    groups = rows.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    marked = stored(join_spread(rows, groups.withColumn("linked", F.lit(True)), ["group"], "left")
-                    .withColumn("linked", F.coalesce("linked", F.lit(False))), "rows")
-    counts = {r["linked"]: r["n"] for r in marked.groupBy("linked").agg(F.count(F.lit(1)).alias("n")).collect()}
-    quotas = _quota(sum(counts.values()), shards)
-    start = with_rank(marked.where("linked"), [], ["row"], "__rank", ["row"])
-    linked = propagate_labels(stored(start.select("row", "group", (F.col("__rank") % shards).cast("int").alias("shard")),
-                                     "labels"), quotas, rounds)
-    used = {r["shard"]: r["n"] for r in linked.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect()}
+    quotas = _quota(rows.count(), shards)
+    groups = stored(rows.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "groups")
+    sizes = {r["n"]: r["groups"] for r in groups.groupBy("n").agg(F.count(F.lit(1)).alias("groups")).collect()}
+    runs, apart = plan_groups(sizes, quotas)
+    runs = F.broadcast(spark.createDataFrame(runs, "n long, first long, last long, home int"))
+    homes = (with_rank(groups, ["n"], ["group"], "__rank", ["group"]).alias("g")
+             .join(runs.alias("r"), F.expr("g.n = r.n and g.__rank between r.first and r.last"), "left")
+             # A group without a home has members in several shards.
+             .select("group", "g.n", F.coalesce("home", F.lit(-1)).alias("shard")))
+    marked = stored(join_spread(rows, homes, ["group"], "left"), "rows")
+    whole = marked.where("shard >= 0")
+    used = {r["shard"]: r["n"] for r in whole.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect()}
+    room = [quota - used.get(k, 0) for k, quota in enumerate(quotas)]
+    dealt = whole.drop("group")
+    if any(apart):
+        parted = marked.where("shard < 0").drop("shard")
+        start = with_rank(parted, [], ["row"], "__rank", ["row"]).select("row", "group", _place(apart).alias("shard"))
+        linked = propagate_labels(stored(start, "labels"), room)
+        for r in linked.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect():
+            room[r["shard"]] -= r["n"]
+        dealt = dealt.unionByName(parted.drop("group").join(linked.select("row", "shard"), "row"))
     # The other documents, in any order, take as many places as each shard has left.
-    ends, total = [], 0
-    for k, quota in enumerate(quotas):
-        total += quota - used.get(k, 0)
-        ends.append(total)
-    place = F.size(F.filter(F.array(*[F.lit(n).cast("long") for n in ends]), lambda end: end <= F.col("__rank")))
-    single = with_rank(marked.where("not linked"), [], ["row"], "__rank", ["row"]).select(
-        "doc_id", "size", "text_crc32", "row", place.cast("int").alias("shard"))
-    dealt = marked.where("linked").join(linked.select("row", "shard"), "row").select(
-        "doc_id", "size", "text_crc32", "row", "shard").unionByName(single)
+    single = with_rank(marked.where("shard is null").drop("group", "shard"), [], ["row"], "__rank", ["row"])
+    dealt = dealt.unionByName(single.withColumn("shard", _place(room)).drop("__rank"))
     return with_rank(dealt, ["shard"], ["row"], "slot", ["row"]).select("doc_id", "size", "text_crc32", "shard", "slot")

@@ -120,6 +120,17 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert assign_shards(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_groups_find_room_in_any_shard(spark):
+    # Every text twice but a few, and one that fills a third of all places.
+    docs = [f"pair {i // 2}" for i in range(600)] + ["hot"] * 320 + [f"text {i}" for i in range(40)]
+    rows = assign_shards(spark.createDataFrame(list(enumerate(docs)), SCHEMA), shards=12).collect()
+    homes = {}
+    for r in rows:
+        homes.setdefault(docs[r["doc_id"]], set()).add(r["shard"])
+    assert [text for text, found in homes.items() if len(found) > 1] == ["hot"] and len(homes["hot"]) == 4
+    assert {sum(r["shard"] == k for r in rows) for k in range(12)} == {80}
+
+
 def test_token_files_round_trip(spark):
     docs = [(i, f"text number {i} " * (i % 7)) for i in range(60, 0, -1)] + [(100, None), (101, "x" * 3000)]
     files = write_token_files(spark.createDataFrame(docs, SCHEMA), new_work_dir(spark, "test"), _file("byte_bpe_50k.json"), length=32)
