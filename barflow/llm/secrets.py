@@ -14,10 +14,29 @@ SHAPES = [
     ("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 ]
+_RUN, _HEX, _LOWER, _UPPER = "[A-Za-z0-9+/_-]", "[0-9A-Fa-f]", "[a-z0-9]", "[A-Z0-9]"
+_MIXED = "".join(f"(?={_RUN}*{c})" for c in ("[A-Z]", "[a-z]", "[0-9]"))
+
+
+def _run(characters: str, *smaller: str, also: str = "") -> str:
+    """Whole runs of 20 or more ``characters`` that need more than any of the ``smaller`` classes."""
+    others = "".join(f"(?!{c}++(?!{_RUN}))" for c in smaller)
+    return f"(?<!{_RUN}){others}{also}{characters}{{20,}}+(?!{_RUN})"
+
+
 # Character classes of random strings: (kind, characters, pattern, least entropy in bits).
+# A run belongs to the smallest class that holds it.  Of random strings of 20 characters,
+# 99% reach the least entropy; for letters of one case with digits, those of base32 do.
+# Without capitals, small letters and digits together, a long run is more often a path or
+# a name in words, and has to reach more.
+_DIGITS, _LETTERS = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+_BASE64 = _LETTERS.upper() + _LETTERS + _DIGITS + "+/-_"
 CLASSES = [
-    ("entropy_hex", "0123456789abcdef", r"(?<![A-Za-z0-9+/_-])[0-9A-Fa-f]{20,}(?![A-Za-z0-9+/_-])", 3.0),
-    ("entropy_base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_", r"[A-Za-z0-9+/_-]{20,}", 3.9),
+    ("entropy_hex", _DIGITS + "abcdef", _run(_HEX), 2.9),
+    ("entropy_lower", _LETTERS + _DIGITS, _run(_LOWER, _HEX), 3.34),
+    ("entropy_upper", _LETTERS.upper() + _DIGITS, _run(_UPPER, _HEX), 3.34),
+    ("entropy_base64", _BASE64, _run(_RUN, _HEX, _LOWER, _UPPER, also=_MIXED), 3.64),
+    ("entropy_base64", _BASE64, _run(_RUN, _HEX, _LOWER, _UPPER, also=f"(?!{_MIXED})"), 3.9),
 ]
 # Strings that look random but are no secrets: alphabets and digits in order, and paths.
 ALLOWED = [r"(?i)abcdefghij", r"0123456789", r"^[a-z/_-]+$", r"^[A-Z/_-]+$"]
@@ -96,7 +115,7 @@ def find_secrets(docs: DataFrame, allowed: list[str] | None = None, window: int
     start and then in the order of :data:`SHAPES` and :data:`CLASSES` (``rank``):
 
     * known shapes: assignments to names such as ``password``, access keys, long hex numbers
-    * random strings of hex or base64 characters: those with ``window`` consecutive
+    * random strings of hex digits, letters of one case with digits, or base64 characters: those with ``window`` consecutive
       characters of high entropy, unless they match a pattern of ``allowed`` (default
       :data:`ALLOWED`) or overlap a span of known shape
 
