@@ -15,6 +15,16 @@ DIGITS[0x30:0x3A] = True
 VARIABLE = np.uint64(1)
 
 
+def _longest_other(doc: np.ndarray, size: np.ndarray, path: np.ndarray) -> np.ndarray:
+    """For every line, the path of its document's longest line besides itself, or 0 if it has no other."""
+    order = np.lexsort((size, doc))
+    last = np.searchsorted(doc, doc, side="right") - 1
+    longest, second = order[last], order[np.maximum(last - 1, 0)]
+    own = longest == np.arange(len(doc))
+    alone = own & ((doc[second] != doc) | (last == 0))
+    return np.where(alone, np.uint64(0), path[np.where(own, second, longest)])
+
+
 def _templates(batch: pa.RecordBatch, min_words: int, literal: float) -> dict[str, pa.Array]:
     """The path of every line of ``min_words`` or more words through the template tree."""
     words = split(batch.column("text"), NOT_SPACE)
@@ -33,12 +43,16 @@ def _templates(batch: pa.RecordBatch, min_words: int, literal: float) -> dict[st
     leading = np.stack([first[:-1], first[:-1] + kept], axis=1).ravel()
     path = sequence_hashes(value, leading)[0::2] if len(n) else np.zeros(0, dtype=np.uint64)
     path = path ^ (n.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    size = np.diff(newline, prepend=-1)
+    other = _longest_other(doc, size, path).view(np.int64)
     k = np.flatnonzero(n >= min_words)
-    doc, line, path, n_lines = doc[k], line[k], path[k], n_lines[k]
+    doc, line, path, n_lines, other = doc[k], line[k], path[k], n_lines[k], other[k]
     # A document counts once for a template, by the first of its lines.
     _, first_line, back = np.unique(np.stack([doc.astype(np.uint64), path]), axis=1, return_index=True, return_inverse=True)
+    first_line = first_line[back.ravel()]
     return {"doc_id": batch.column("doc_id").take(pa.array(doc)), "line": pa.array(line, pa.int32()),
-            "template": pa.array(path.view(np.int64)), "layout": pa.array(n_lines << 32 | line[first_line[back.ravel()]])}
+            "template": pa.array(path.view(np.int64)), "layout": pa.array(n_lines << 32 | line[first_line]),
+            "other": pa.array(other[first_line])}
 
 
 def _without_lines(batch: pa.RecordBatch) -> dict[str, pa.Array]:
@@ -62,9 +76,11 @@ def drop_recurring_lines(docs: DataFrame, min_layouts: int = 5, min_words: int =
     all words, and those under ``min_words`` are never dropped.
 
     A template recurs if it is found in ``min_layouts`` different layouts: number of
-    lines in the document and first position among them.  Boilerplate lies at different
-    places of different documents, whereas whole copies of a document share one
-    layout, and their lines stay for a later step that compares documents.
+    lines in the document and first position among them.  It also recurs if it always
+    stands at the same place, but in that many documents that differ in their longest
+    other line, and these are at least half of all.  Whole copies of a document share
+    layout and longest line, and near copies mostly do, so their lines stay for a later
+    step that compares documents.
 
     A null text has no lines, and a text whose lines all recur becomes empty.  Rows
     with a null ``doc_id`` stay as they are.  Of rows that share a ``doc_id`` all
@@ -74,10 +90,12 @@ def drop_recurring_lines(docs: DataFrame, min_layouts: int = 5, min_words: int =
     id_type = docs.schema["doc_id"].dataType.simpleString()
     lines = stored(arrow_pass(
         docs.select("doc_id", "text").where("doc_id is not null"), lambda batch: _templates(batch, min_words, literal),
-        f"doc_id {id_type}, line int, template long, layout long"), "lines")
-    recurring = (lines.groupBy("template", "layout").agg(F.count(F.lit(1)).alias("n"))
-                 .groupBy("template").agg(F.count(F.lit(1)).alias("layouts"), F.sum("n").alias("n"))
-                 .where(F.col("layouts") >= min_layouts).drop("layouts"))
+        f"doc_id {id_type}, line int, template long, layout long, other long"), "lines")
+    recurring = (lines.groupBy("template", "layout", "other").agg(F.count(F.lit(1)).alias("n"))
+                 .groupBy("template", "layout").agg(F.count(F.lit(1)).alias("apart"), F.sum("n").alias("n"))
+                 .groupBy("template").agg(F.count(F.lit(1)).alias("layouts"), F.sum("apart").alias("apart"), F.sum("n").alias("n"))
+                 .where((F.col("apart") >= min_layouts) & ((F.col("layouts") >= min_layouts) | (2 * F.col("apart") >= F.col("n"))))
+                 .select("template", "n"))
     by_doc = join_spread(lines, recurring, ["template"]).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
     return keeping_columns(docs, lambda own: arrow_pass(
         own.join(by_doc, "doc_id", "left"), _without_lines, "text string, n_dropped_lines long", keep=True),
