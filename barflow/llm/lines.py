@@ -26,14 +26,18 @@ def _longest_other(doc: np.ndarray, size: np.ndarray, path: np.ndarray) -> np.nd
 
 
 def _templates(batch: pa.RecordBatch, min_words: int, literal: float) -> dict[str, pa.Array]:
-    """The path of every line of ``min_words`` or more words through the template tree."""
+    """The path of every line with a word through the template tree; those under ``min_words`` are ``short``."""
     words = split(batch.column("text"), NOT_SPACE)
     newline = np.flatnonzero(words.data == 0x0A)  # one ends every line, the last one included
     first = np.searchsorted(words.start, np.concatenate([[0], newline + 1]))
     n = np.diff(first)
     # A word with a digit is a variable field wherever it stands.
     digits = np.concatenate([[0], np.cumsum(DIGITS[words.data])])
-    value = np.where(digits[words.end] > digits[words.start], VARIABLE, words.value)
+    variable = digits[words.end] > digits[words.start]
+    # A short line of such words only, as in a table of numbers, has nothing else to go by.
+    n_variable = np.diff(np.concatenate([[0], np.cumsum(variable)])[first])
+    variable &= ~np.repeat((n < min_words) & (n_variable == n), n)
+    value = np.where(variable, VARIABLE, words.value)
     # Of a longer line, the leading words are kept and the rest is taken as variable.
     kept = np.where(n < 2 * min_words, n, np.ceil(literal * n).astype(np.int64))
     doc = np.searchsorted(words.text_bounds, newline, side="right") - 1
@@ -45,14 +49,14 @@ def _templates(batch: pa.RecordBatch, min_words: int, literal: float) -> dict[st
     path = path ^ (n.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     size = np.diff(newline, prepend=-1)
     other = _longest_other(doc, size, path).view(np.int64)
-    k = np.flatnonzero(n >= min_words)
+    k = np.flatnonzero(n)
     doc, line, path, n_lines, other = doc[k], line[k], path[k], n_lines[k], other[k]
     # A document counts once for a template, by the first of its lines.
     _, first_line, back = np.unique(np.stack([doc.astype(np.uint64), path]), axis=1, return_index=True, return_inverse=True)
     first_line = first_line[back.ravel()]
     return {"doc_id": batch.column("doc_id").take(pa.array(doc)), "line": pa.array(line, pa.int32()),
             "template": pa.array(path.view(np.int64)), "layout": pa.array(n_lines << 32 | line[first_line]),
-            "other": pa.array(other[first_line])}
+            "other": pa.array(other[first_line]), "short": pa.array(n[k] < min_words)}
 
 
 def _without_lines(batch: pa.RecordBatch) -> dict[str, pa.Array]:
@@ -66,14 +70,17 @@ def _without_lines(batch: pa.RecordBatch) -> dict[str, pa.Array]:
     return {"text": pa.array(texts, pa.string()), "n_dropped_lines": pa.array(dropped, pa.int64())}
 
 
-def drop_recurring_lines(docs: DataFrame, min_layouts: int = 5, min_words: int = 5, literal: float = 0.75) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, min_layouts: int = 5, min_words: int = 5, literal: float = 0.75,
+                         short_share: float = 0.001) -> DataFrame:
     """Drop lines whose template recurs across documents, and add ``n_dropped_lines``.
 
     The template tree has a fixed depth: a line goes by its number of words, then by
     its leading words, and ends in a template.  Words with a digit are variable
     fields.  Lines of twice ``min_words`` or more keep the leading share ``literal``
     of their words, and the rest is variable as well; shorter lines must agree in
-    all words, and those under ``min_words`` are never dropped.
+    all words.  Lines under ``min_words`` may recur by chance, so they have to be found in
+    twice ``min_layouts`` documents that differ in layout or longest other line, and in
+    the share ``short_share`` of all documents.
 
     A template recurs if it is found in ``min_layouts`` different layouts: number of
     lines in the document and first position among them.  It also recurs if it always
@@ -90,11 +97,12 @@ def drop_recurring_lines(docs: DataFrame, min_layouts: int = 5, min_words: int =
     id_type = docs.schema["doc_id"].dataType.simpleString()
     lines = stored(arrow_pass(
         docs.select("doc_id", "text").where("doc_id is not null"), lambda batch: _templates(batch, min_words, literal),
-        f"doc_id {id_type}, line int, template long, layout long, other long"), "lines")
-    recurring = (lines.groupBy("template", "layout", "other").agg(F.count(F.lit(1)).alias("n"))
-                 .groupBy("template", "layout").agg(F.count(F.lit(1)).alias("apart"), F.sum("n").alias("n"))
-                 .groupBy("template").agg(F.count(F.lit(1)).alias("layouts"), F.sum("apart").alias("apart"), F.sum("n").alias("n"))
-                 .where((F.col("apart") >= min_layouts) & ((F.col("layouts") >= min_layouts) | (2 * F.col("apart") >= F.col("n"))))
+        f"doc_id {id_type}, line int, template long, layout long, other long, short boolean"), "lines")
+    least = F.when(F.col("short"), max(2 * min_layouts, short_share * docs.where("doc_id is not null").count())).otherwise(min_layouts)
+    recurring = (lines.groupBy("template", "short", "layout", "other").agg(F.count(F.lit(1)).alias("n"))
+                 .groupBy("template", "short", "layout").agg(F.count(F.lit(1)).alias("apart"), F.sum("n").alias("n"))
+                 .groupBy("template", "short").agg(F.count(F.lit(1)).alias("layouts"), F.sum("apart").alias("apart"), F.sum("n").alias("n"))
+                 .where((F.col("apart") >= least) & ((F.col("layouts") >= min_layouts) | (2 * F.col("apart") >= F.col("n"))))
                  .select("template", "n"))
     by_doc = join_spread(lines, recurring, ["template"]).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
     return keeping_columns(docs, lambda own: arrow_pass(
