@@ -1,8 +1,9 @@
 """Corpus jobs over a folder of tables: each takes ``(spark, tables)`` and returns a DataFrame.
 
 ``tables`` holds ``documents.parquet`` (``doc_id``, ``text``, ...),
-``benchmark.parquet`` (``item_id``, ``text``) and ``pages.parquet`` (``page_id``,
-``url``, ``html``).  Tokenizer files are looked for in the folder that the
+``benchmark.parquet`` (``item_id``, ``text``), ``pages.parquet`` (``page_id``, ``url``,
+``html``), ``embeddings.parquet`` (``vec_id``, ``embedding``, ``label``) and
+``labels.parquet`` (``doc_id``, ``quality``, ``toxic``).  Tokenizer files are looked for in the folder that the
 environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -13,8 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import (decontamination, lines, near_duplicates, packing, quality, secrets, sharding, substrings,
-                         token_files, warc)
+from barflow.llm import (decontamination, divergence, filter_audit, lines, near_duplicates, near_vectors, packing,
+                         quality, secrets, sharding, substrings, token_files, warc)
 from barflow.session import new_work_dir
 
 
@@ -111,3 +112,25 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     return quality.judge_quality(_documents(spark, tables)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "longest_repeat",
         "base_failed", "kept")
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five text filters remove in each language, at every step of all their orders.
+
+    A document with several rows in ``labels`` counts as good or toxic if any of them says so.
+    """
+    docs = _table(spark, tables, "documents", "doc_id", "text", "lang")
+    labels = _table(spark, tables, "labels", "doc_id", "quality", "toxic").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    failures = filter_audit.text_failures(docs, ["lang"]).join(labels, "doc_id", "left")
+    return filter_audit.audit_filters(failures, ["A", "B", "C", "D", "E"], "lang", ["good", "toxic"])
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language differ from each other, and the terms that set each apart."""
+    return divergence.audit_sources(_table(spark, tables, "documents", "lang", "source", "text"), min_docs=3, top_terms=200)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's number of near duplicates with the same label, and its group."""
+    return near_vectors.group_near_vectors(_table(spark, tables, "embeddings", "vec_id", "embedding", "label"), least=0.93)
