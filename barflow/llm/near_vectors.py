@@ -196,7 +196,7 @@ def audit_recall(rows: DataFrame, found: DataFrame, least: float, queries: int =
     return counted / links if links else 1.0
 
 
-def group_near_vectors(vectors: DataFrame, least: float = 0.93, limit: int = 2048, margin: float = 0.15,
+def group_near_vectors(vectors: DataFrame, least: float = 0.93, limit: int = 1024, margin: float = 0.05,
                        min_recall: float = 0.95) -> DataFrame:
     """Link vectors of one label whose cosine is at least ``least``, and group what is linked.
 

@@ -8,6 +8,7 @@ UNSEEN = np.float32(-2)  # below any cosine
 NEAR = 24  # neighbours kept after pruning; as many again point back
 FAR = 4  # links to arbitrary vectors, so that distant regions stay in reach
 BATCH = 256
+WIDTH = 8  # rows that a walk goes on from at a time
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -57,7 +58,7 @@ def build(x: np.ndarray, pool: int = 64, slack: float = 1.2) -> np.ndarray:
     return near
 
 
-def search(x: np.ndarray, near: np.ndarray, queries: np.ndarray, starts: np.ndarray, reach: float, beam: int = 32) -> np.ndarray:
+def search(x: np.ndarray, near: np.ndarray, queries: np.ndarray, starts: np.ndarray, reach: float, beam: int = 16) -> np.ndarray:
     """Cosines of the rows ``queries`` with all rows that a walk along ``near`` meets, else :data:`UNSEEN`.
 
     A walk begins at ``starts`` and at the query's own place.  It goes on from the closest
@@ -73,7 +74,7 @@ def search(x: np.ndarray, near: np.ndarray, queries: np.ndarray, starts: np.ndar
     for row in starts:
         meet(np.arange(len(queries)), np.full(len(queries), row))
     meet(np.arange(len(queries)), queries)
-    active, width, beam = np.arange(len(queries)), min(8, len(x)), min(beam, len(x))
+    active, width, beam = np.arange(len(queries)), min(WIDTH, len(x)), min(beam, len(x))
     while len(active):
         open_ = ahead[active]
         pick = np.argpartition(-open_, width - 1, axis=1)[:, :width]
