@@ -14,11 +14,15 @@ hold a large share of all rows:
    receives the last ``max(n) - 1`` bars of the block before it as read-only
    halo rows, so every window lies inside one (symbol, block) group of at most
    ``block + max(n) - 1`` rows.
-3. Means.  Inside a group every mean is an average over its own frame of rows,
-   so prices of any size and precision keep their full accuracy.
+3. Means.  Inside a group, sums over runs of 4 bars are made from single bars, sums
+   over 16 from those, then 64 and so on.  A 200-bar sum is three runs of 64 and two
+   of 4, so its cost grows with the logarithm of its length.  Nothing is ever
+   subtracted, so prices of any size and precision keep their full accuracy.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +31,8 @@ from barflow.schemas import BAR_COLUMNS, MEASURES, WINDOWS
 
 # Bars per block; any window up to this length fits in one block plus its halo.
 DEFAULT_BLOCK = 2048
+# Each run of bars is summed from this many runs of the size below.
+RUN_FACTOR = 4
 
 
 def warmup_mask(average: F.Column, position: F.Column, n: int) -> F.Column:
@@ -83,13 +89,31 @@ def rolling_means(
         "_group", F.explode(F.when(in_tail, F.array(blk, blk + 1)).otherwise(F.array(blk)))
     )
     w = Window.partitionBy(*by, "_group").orderBy(pos)
-    out_cols = [
-        warmup_mask(F.avg(m).over(w.rowsBetween(1 - n, Window.currentRow)), p, n).alias(f"{m}_{suffix}")
-        for suffix, n in spans for m in measures
-    ]
-    keep = [c for c in positioned.columns]
+
+    def run(measure: str, size: int, back: int) -> F.Column:
+        """The sum over the ``size`` bars that end ``back`` bars before this one."""
+        total = F.col(f"_{measure}_{size}")
+        return F.lag(total, back).over(w) if back else total
+
+    grouped = grouped.withColumns({f"_{m}_1": F.col(m).cast("double") for m in measures})
+    sizes = [1]
+    while sizes[-1] * RUN_FACTOR <= widest:
+        size = sizes[-1]
+        grouped = grouped.withColumns({
+            f"_{m}_{size * RUN_FACTOR}": reduce(add, [run(m, size, k * size) for k in range(RUN_FACTOR)]) for m in measures})
+        sizes.append(size * RUN_FACTOR)
+
+    def mean(measure: str, n: int) -> F.Column:
+        runs, back = [], 0
+        for size in reversed(sizes):
+            while n - back >= size:
+                runs.append(run(measure, size, back))
+                back += size
+        return reduce(add, runs) / n
+
+    out_cols = [warmup_mask(mean(m, n), p, n).alias(f"{m}_{suffix}") for suffix, n in spans for m in measures]
     return (
-        grouped.select(*keep, "_block", "_group", *out_cols)
+        grouped.select(*positioned.columns, "_block", "_group", *out_cols)
         .where(F.col("_group") == F.col("_block"))
         .drop("_block", "_group")
     )

@@ -58,13 +58,19 @@ def read_batches(spark: SparkSession, location: str) -> DataFrame:
     return df.withColumn("batch_id", F.col("batch_id").cast("bigint"))
 
 
+def clustered(rows: DataFrame, by: list[str]) -> DataFrame:
+    """``rows`` in partitions that each hold one range of ``by``, sorted.
+
+    Files written from them can be told apart by their statistics, so a filter on the
+    first column reads the few files that hold its value.
+    """
+    return rows.repartitionByRange(*by).sortWithinPartitions(*by)
+
+
 def write_table(df: DataFrame, location: str, sort_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a Parquet table and return it read back.
+    """Write ``df`` as a Parquet table, clustered by ``sort_by`` if given, and return it read back.
 
-    ``sort_by`` clusters rows within files (e.g. by symbol) so equality
-    filters on those columns skip row groups through Parquet statistics.
     Reading back cuts the lineage: later steps start from the stored files.
     """
-    out = df.sortWithinPartitions(*sort_by) if sort_by else df
-    out.write.mode("overwrite").parquet(location)
-    return df.sparkSession.read.parquet(location)
+    (clustered(df, sort_by) if sort_by else df).write.mode("overwrite").parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)

@@ -7,12 +7,14 @@ import uuid
 from pyspark.sql import functions as F
 
 from barflow.operators.lateness import flag_late
+from barflow.operators.ordered import number_rows
 from barflow.operators.rolling import crossings, rolling_avg
 from barflow.operators.stock import limits_broken, stock_conform
 from barflow.plans import lookup, messages, pipeline, stock
-from barflow.schemas import BAR_SCHEMA
+from barflow.schemas import BAR_COLUMNS, BAR_SCHEMA
 from barflow.session import new_work_dir
 from barflow.sources.catalog import put_table
+from barflow.sources.stored import write_table
 from barflow.sources.topic import read_topic
 from barflow.streaming.files import publish_files
 
@@ -52,7 +54,7 @@ def test_new_means_are_appended_to_the_tables(spark):
     for n in (20, 50, 200):
         got = spark.table(f"{tables}_{n}")
         assert sorted(r["Volume"] for r in got.collect()) == list(range(32))
-    assert got.columns[-1] == "Volume_ma200"
+    assert got.columns[-2:] == ["Volume_ma200", "part"]
 
 
 def test_merge_is_seen_by_readers_of_the_stock_table(spark):
@@ -69,6 +71,47 @@ def test_merge_is_seen_by_readers_of_the_stock_table(spark):
         assert rows == [(1, "A", 9.0), (2, "B", 2.0), (3, "A", 10.0)]
 
 
+def test_merge_renews_only_what_it_changes(spark):
+    table, tables = _name("stock"), _name("rolling")
+    history = _history(spark, "A", 700).unionByName(_history(spark, "B", 250)).unionByName(_history(spark, "C", 20))
+    # One day of A is stored twice with different prices; the merge keeps the smaller id, so a bar goes, which came before the other in bar order.
+    twice = _history(spark, "A", 400).where("Volume = 399").withColumn("Close", F.lit(0.5)).withColumn("id", F.lit(10**6))
+    stored = history.withColumn("id", F.monotonically_increasing_id() % 10**5).unionByName(twice)
+    put_table(stored.selectExpr("id", "Date", "StockName", *[f"{m} AS {m}_rate" for m in BAR_COLUMNS[2:-1]], "Volume"), table, ["StockName"])
+    lookup.put_rolling_tables(rolling_avg(stock.stored_history(spark.table(table))), tables)
+    files_of_c = lambda: spark.table(f"{tables}_200").where("StockName = 'C'").select(F.input_file_name()).distinct().collect()
+    untouched = files_of_c()
+
+    corrected = _history(spark, "A", 101, 50.0).where("Volume = 100")  # day 100 of A
+    new = _history(spark, "B", 251).where("Volume = 250")
+    lines = corrected.unionByName(new).select("*", F.lit("f").alias("file_key"), F.lit(dt.datetime(2021, 1, 1)).alias("file_time"),
+                                              F.lit(1).alias("line_no"))
+    renewed = stock.merge_and_refresh(lines, table, tables)
+    days = {s: sorted(r["Volume"] for r in renewed.where(F.col("StockName") == s).collect()) for s in "ABC"}
+    assert days == {"A": [*range(100, 300), *range(399, 598)], "B": [250], "C": []}
+    means = rolling_avg(stock.stored_history(spark.table(table)))
+    for n in (20, 50, 200):
+        rows = lookup.window_table(spark.table(f"{tables}_{n}"), n)
+        assert sorted(rows.collect()) == sorted(lookup.window_table(means, n).collect())
+    assert files_of_c() == untouched
+    assert stock.merge_and_refresh(lines, table, tables).count() == 0
+
+
+def test_a_symbol_lies_in_few_files(spark):
+    bars = spark.range(40_000).selectExpr("concat('S', id % 40) AS StockName", "date_add(DATE'2000-01-01', int(id / 40)) AS Date", "id")
+    stored = write_table(bars.repartition(16), new_work_dir(spark, "clustered"), ["StockName", "Date"])
+    files = stored.where("StockName = 'S7'").select(F.input_file_name()).distinct().count()
+    assert files <= 2 < stored.select(F.input_file_name()).distinct().count()
+
+
+def test_rows_are_numbered_without_gaps(spark):
+    rows = spark.range(1000).selectExpr("id % 10 AS k", "1000 - id AS v")
+    for parts in (1, 7, None):
+        got = number_rows(rows, ["k", "v"], "n", 5, parts).orderBy("k", "v").collect()
+        assert [r["n"] for r in got] == list(range(5, 1005))
+    assert number_rows(rows.limit(0), ["k"], "n").count() == 0
+
+
 def test_files_published_apart_reach_the_consumer_in_order(spark):
     work = new_work_dir(spark, "test-chain")
     root, topic, ckpt, tables = (os.path.join(work, p) for p in ("bucket", "topic", "files", "tables"))

@@ -89,13 +89,13 @@ def test_catalog_stock_table(spark):
     assert stored.count() == 5 and stored.where("StockName = 'A'").count() == 3
 
 
-def test_replace_symbols_swaps_only_repaired_symbols(spark):
-    from barflow.plans.messages import replace_symbols
+def test_replace_rows_swaps_only_repaired_symbols(spark):
+    from barflow.plans.lookup import replace_rows
 
     table = _sample(spark)
     d = dt.date(2022, 1, 3)
     repaired = _bars(spark, [("A", d, 7.0, 7.0, 7.0, 7.0, 7.0, 70)])
-    out = replace_symbols(table, repaired).collect()
+    out = replace_rows(table, repaired, repaired.select("StockName"), ["StockName"]).collect()
     assert sorted((r["StockName"], r["Close"]) for r in out) == [("A", 7.0), ("B", 1.0)]
 
 
