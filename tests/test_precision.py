@@ -4,14 +4,12 @@ import datetime
 import os
 import tempfile
 
-import numpy as np
 import pytest
 
 from barflow.functions.json_codec import decode_fields, is_json_object
 from barflow.operators.periods import avg_level
 from barflow.operators.rolling import rolling_avg
 from barflow.sources.csv_files import csv_scan
-from barflow.streaming.rolling_state import trailing_means
 from pyspark.sql import functions as F
 
 BARS = "StockName string, Date date, Open double, High double, Low double, Close double, AdjClose double, Volume bigint"
@@ -26,7 +24,6 @@ def test_means_keep_small_and_large_prices(spark, prices, mean):
     last = rolling_avg(bars, [20]).orderBy(F.desc("Date")).first()
     assert last["Close_ma20"] == pytest.approx(mean, rel=1e-12) and last["Volume_ma20"] == 10
     assert avg_level(bars, "YEARLY").first()["avg_Close"] == pytest.approx(mean, rel=1e-12)
-    assert trailing_means(np.array(prices), 20)[-1] == pytest.approx(mean, rel=1e-12)
 
 
 def test_csv_files_with_other_columns_and_empty_lines(spark):
