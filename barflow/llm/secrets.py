@@ -47,16 +47,20 @@ def _matches(text: Column, pattern: str) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     # The text between two matches gives the distance from one to the next.
     between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<value:string,start:int>>").alias("all"))
+    lengths = F.transform(F.arrays_zip(between.alias("before"), found.alias("value")), lambda pair: F.struct(
+        F.length(pair["before"]).alias("before"), F.length(pair["value"]).alias("own")))
 
-    def step(done: Column, pair: Column) -> Column:
-        at = done["at"] + F.length(pair["before"])
-        return F.struct((at + F.length(pair["value"])).alias("at"),
-                        F.array_append(done["all"], F.struct(pair["value"].alias("value"), at.alias("start"))).alias("all"))
+    def step(done: Column, length: Column) -> Column:
+        at = done["at"] + length["before"]
+        return F.struct((at + length["own"]).alias("at"), F.concat(done["all"], F.lit(","), at.cast("string")).alias("all"))
 
-    pairs = F.arrays_zip(between.alias("before"), found.alias("value"))
-    return F.when(F.size(found) == 0, F.array().cast("array<struct<value:string,start:int>>")).otherwise(
-        F.aggregate(pairs, start, step, lambda done: done["all"]))
+    # The positions are listed in a string, as adding to an array copies it at great cost.
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("all"))
+    starts = F.slice(F.split(F.aggregate(lengths, start, step, lambda done: done["all"]), ","), F.lit(2), F.size(found))
+    placed = F.transform(F.arrays_zip(found.alias("value"), starts.alias("start")), lambda m: F.struct(
+        m["value"].alias("value"), m["start"].cast("int").alias("start")))
+    # Most texts hold no match, and then nothing else is looked for.
+    return F.when(F.size(found) == 0, F.array().cast("array<struct<value:string,start:int>>")).otherwise(placed)
 
 
 def window_entropy(value: Column, characters: str, width: int) -> Column:
@@ -64,30 +68,38 @@ def window_entropy(value: Column, characters: str, width: int) -> Column:
 
     One pass keeps the count of every character in the window.  As the window moves,
     one count rises and one falls, and the sum of count x log2(count) changes by
-    those two terms alone.
+    those two terms alone.  ``width`` is at most 90.
     """
     def term(n: Column) -> Column:
         return F.when(n > 1, n * F.log2(n)).otherwise(F.lit(0.0))
 
-    def place(i: Column) -> Column:
-        return F.position(F.substr(value, i, F.lit(1)), F.lit(characters))
+    # The counts are one string with a character for each, as a string is far cheaper to change than an array.
+    def count(counts: Column, place: Column) -> Column:
+        return F.ascii(F.substr(counts, place, F.lit(1))) - zero
 
-    def enter(state: Column, i: Column) -> Column:
-        """The character at ``i`` enters; the one ``width`` places before it, if any, leaves."""
-        into, out = place(i), F.when(i > width, place(i - width)).otherwise(F.lit(0))
-        n_into, n_out = F.get(state["counts"], into - 1), F.get(state["counts"], out - 1)
+    def changed(counts: Column, place: Column, by: int) -> Column:
+        return F.when(place > 0, F.overlay(counts, F.char(count(counts, place) + zero + by), place, 1)).otherwise(counts)
+
+    def move(state: Column, step: Column) -> Column:
+        """The character numbered ``into`` enters; ``out``, ``width`` places before it, leaves (0: none)."""
+        into, out = step["into"], step["out"]
+        n_into, n_out = count(state["counts"], into), count(state["counts"], out)
         same = into == out
         total = F.when(same, state["total"]).otherwise(
-            state["total"] + term(n_into + 1) - term(n_into)
+            state["total"] + F.when(into > 0, term(n_into + 1) - term(n_into)).otherwise(F.lit(0.0))
             + F.when(out > 0, term(n_out - 1) - term(n_out)).otherwise(F.lit(0.0)))
-        counts = F.when(same, state["counts"]).otherwise(F.transform(
-            state["counts"], lambda n, k: n + (k + 1 == into).cast("int") - (k + 1 == out).cast("int")))
-        entropy = F.when(i >= width, F.lit(log2(width)) - total / width).otherwise(F.lit(0.0))
-        return F.struct(counts.alias("counts"), total.alias("total"), F.greatest(state["best"], entropy).alias("best"))
-
-    start = F.struct(F.array_repeat(F.lit(0), len(characters)).alias("counts"), F.lit(0.0).alias("total"),
+        counts = F.when(same, state["counts"]).otherwise(changed(changed(state["counts"], into, 1), out, -1))
+        entropy = F.when(state["n"] >= width - 1, F.lit(log2(width)) - total / width).otherwise(F.lit(0.0))
+        return F.struct((state["n"] + 1).alias("n"), counts.alias("counts"), total.alias("total"),
+                        F.greatest(state["best"], entropy).alias("best"))
+
+    zero = 33
+    # Every character is looked up once, before the pass.
+    into = F.transform(F.split(value, ""), lambda c: F.position(c, F.lit(characters)))
+    out = F.slice(F.concat(F.array_repeat(F.lit(0), width), into), F.lit(1), F.length(value))
+    start = F.struct(F.lit(0).alias("n"), F.lit(chr(zero) * len(characters)).alias("counts"), F.lit(0.0).alias("total"),
                      F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, enter, lambda state: state["best"])
+    return F.aggregate(F.arrays_zip(into.alias("into"), out.alias("out")), start, move, lambda state: state["best"])
 
 
 def _spans(matches: Column, kind: str, rank: int) -> Column:
@@ -108,6 +120,28 @@ def _random_ones(matches: Column, characters: str, window: int, least: float) ->
         F.lower(m["value"]) if any_case else m["value"], characters, window) >= least)
 
 
+def _clear_of(known: Column, new: Column) -> Column:
+    """The spans of ``new`` that overlap none of ``known``, found in one pass from each end."""
+    def one_way(spans: Column, limit: int, blocked, moved) -> Column:
+        """Keep known spans, and new ones that are not beyond the limit set by the known ones before them."""
+        def step(state: Column, span: Column) -> Column:
+            is_known = span["rank"] < len(SHAPES)
+            return F.struct(F.when(is_known, moved(state["limit"], span)).otherwise(state["limit"]).alias("limit"),
+                            F.concat(state["marks"], F.when(~is_known & blocked(state["limit"], span), "-,").otherwise("+,")).alias("marks"))
+
+        start = F.struct(F.lit(limit).alias("limit"), F.lit("").alias("marks"))
+        marks = F.split(F.aggregate(spans, start, step, lambda state: state["marks"]), ",")
+        marked = F.arrays_zip(spans.alias("span"), F.slice(marks, F.lit(1), F.size(spans)).alias("mark"))
+        return F.transform(F.filter(marked, lambda m: m["mark"] == "+"), lambda m: m["span"])
+
+    clear = one_way(F.array_sort(F.concat(known, new)), 0, lambda end, span: span["start"] < end,
+                    lambda end, span: F.greatest(end, span["end"]))
+    clear = one_way(F.reverse(clear), 2**31 - 1, lambda start, span: span["end"] > start,
+                    lambda start, span: F.least(start, span["start"]))
+    return F.when((F.size(known) == 0) | (F.size(new) == 0), new).otherwise(
+        F.filter(clear, lambda span: span["rank"] >= len(SHAPES)))
+
+
 def find_secrets(docs: DataFrame, allowed: list[str] | None = None, window: int = 20) -> DataFrame:
     """Add ``secrets``: every suspected secret of a text as (``start``, ``rank``, ``kind``, ``end``).
 
@@ -134,9 +168,9 @@ def find_secrets(docs: DataFrame, allowed: list[str] | None = None, window: int
     for rank, (kind, characters, pattern, least) in enumerate(CLASSES, len(SHAPES)):
         found = F.filter(_matches(text, pattern), lambda m: ~m["value"].rlike(suppressed))
         random.append(_spans(_random_ones(found, characters, window, least), kind, rank))
-    apart = F.filter(F.concat(*random), lambda new: ~F.exists(
-        F.col("secrets"), lambda old: (old["start"] < new["end"]) & (new["start"] < old["end"])))
-    return docs.withColumn("secrets", F.array_sort(F.concat("secrets", apart)))
+    # A column of its own, so that the spans are found once however often they are looked at.
+    docs = docs.withColumn("__random", F.concat(*random))
+    return docs.withColumn("secrets", F.array_sort(F.concat("secrets", _clear_of(F.col("secrets"), F.col("__random"))))).drop("__random")
 
 
 def span_text(spans: Column) -> Column:

@@ -8,6 +8,7 @@ it has seen.
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -51,15 +52,17 @@ def piece_starts(data: np.ndarray) -> np.ndarray:
 class Encoder:
     """Encodes chunks of texts with a tokenizer file of the tokenizers library.
 
-    Special tokens' strings in a text are ordinary text.  Pieces are recognised
-    by 64-bit hashes; the table of known ones starts anew at ``max_known`` pieces.
+    The string of a special token in a text becomes that token, as the library has it.
+    Pieces are recognised by 64-bit hashes; the table of known ones starts anew at
+    ``max_known`` pieces.
     """
 
     def __init__(self, path: str, max_known: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.special = re.compile(b"|".join(re.escape(t.encode()) for t in added) or rb"(?!)")
         self.max_known = max_known
         self._forget()
 
@@ -95,7 +98,10 @@ class Encoder:
         if len(self.known) > self.max_known:
             self._forget()
         data, bounds = text_buffer(texts)
-        cut = piece_starts(data)
+        cut, raw = piece_starts(data), data.tobytes()
+        for match in self.special.finditer(raw):  # a piece of its own, whatever it holds
+            cut[match.start() + 1:match.end()] = False
+            cut[match.start()] = cut[match.end()] = True
         cut[bounds[:-1]] = cut[bounds[1:] - 1] = True  # the added newlines are pieces of their own
         start = np.flatnonzero(cut)
         end = np.append(start[1:], len(data))
@@ -108,7 +114,6 @@ class Encoder:
         new[~new] = self.known[at[~new]] != distinct[~new]
         new &= distinct != 0
         if new.any():
-            raw = data.tobytes()
             self._learn(distinct[new], [raw[a:b].decode() for a, b in zip(start[where[new]], end[where[new]])])
             at = np.searchsorted(self.known, distinct)
         at = np.minimum(at, max(len(self.known) - 1, 0))

@@ -20,7 +20,7 @@ from barflow.session import new_work_dir
 
 SCHEMA = "doc_id long, text string"
 FRAGMENTS = ["a", "b", "é", "É", "'", "'s", "'ll", " ", "  ", "\n", "\t", ",", ".", "12", "–", "\xa0", "́", "×", "日本", "ß",
-             "\r\n", "|", "<|endoftext|>", "foo", "İ", "Σ", "\x1c", "🙂"]
+             "\r\n", "|", "<|endoftext|>", "<|startoftext|>", "<|endof", "foo", "İ", "Σ", "\x1c", "🙂"]
 
 
 def _file(name):
@@ -31,10 +31,10 @@ def _file(name):
 def test_encoder_equals_the_tokenizer(name):
     rng = random.Random(2)
     texts = ["".join(rng.choice(FRAGMENTS) for _ in range(rng.randint(0, 40))) for _ in range(5000)] + [None, ""]
-    own = Encoder(_file(name), max_known=1000)
+    own, tokenizer = Encoder(_file(name), max_known=1000), Tokenizer.from_file(_file(name))
     for part in (texts[:2500], texts[2500:]):
         ids, bounds = own.encode(pa.array(part))
-        expected = own.tokenizer.encode_batch([t or "" for t in part], add_special_tokens=False)
+        expected = tokenizer.encode_batch([t or "" for t in part], add_special_tokens=False)
         assert all(ids[a:b].tolist() == e.ids for a, b, e in zip(bounds[:-1], bounds[1:], expected))
 
 
