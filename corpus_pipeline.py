@@ -41,8 +41,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Pack the documents' tokens into training sequences."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), max_tokens=2048)
+    """Pack the documents' tokens, with their ids, into training sequences."""
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), max_tokens=2048, with_ids=True)
 
 
 STAGES = [
