@@ -21,8 +21,6 @@ hold a large share of all rows:
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,19 +86,18 @@ def rolling_means(
     grouped = positioned.withColumn("_block", blk).withColumn(
         "_group", F.explode(F.when(in_tail, F.array(blk, blk + 1)).otherwise(F.array(blk)))
     )
-    w = Window.partitionBy(*by, "_group").orderBy(pos)
+    over = f"OVER (PARTITION BY {', '.join(f'`{c}`' for c in by)}, _group ORDER BY `{pos}`)"
 
-    def run(measure: str, size: int, back: int) -> F.Column:
+    def run(measure: str, size: int, back: int) -> str:
         """The sum over the ``size`` bars that end ``back`` bars before this one."""
-        total = F.col(f"_{measure}_{size}")
-        return F.lag(total, back).over(w) if back else total
+        return f"lag(`_{measure}_{size}`, {back}) {over}" if back else f"`_{measure}_{size}`"
 
     grouped = grouped.withColumns({f"_{m}_1": F.col(m).cast("double") for m in measures})
     sizes = [1]
     while sizes[-1] * RUN_FACTOR <= widest:
         size = sizes[-1]
         grouped = grouped.withColumns({
-            f"_{m}_{size * RUN_FACTOR}": reduce(add, [run(m, size, k * size) for k in range(RUN_FACTOR)]) for m in measures})
+            f"_{m}_{size * RUN_FACTOR}": F.expr(" + ".join(run(m, size, k * size) for k in range(RUN_FACTOR))) for m in measures})
         sizes.append(size * RUN_FACTOR)
 
     def mean(measure: str, n: int) -> F.Column:
@@ -109,7 +106,7 @@ def rolling_means(
             while n - back >= size:
                 runs.append(run(measure, size, back))
                 back += size
-        return reduce(add, runs) / n
+        return F.expr(f"({' + '.join(runs)}) / {n}")
 
     out_cols = [warmup_mask(mean(m, n), p, n).alias(f"{m}_{suffix}") for suffix, n in spans for m in measures]
     return (
