@@ -1,107 +1,108 @@
-"""Even shards that keep linked documents together: whole groups by size, the rest by balanced label propagation."""
+"""Even shards that keep linked documents together, by balanced label propagation."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.tables import join_spread, stored, with_rank
 
+# Groups above this share of a shard choose before all smaller ones, which can always fill what is left.
+LARGE = 1 / 16
+
 
 def _quota(total: int, shards: int) -> list[int]:
     """Rows per shard, at most one apart."""
     return [total // shards + (k < total % shards) for k in range(shards)]
 
 
-def plan_groups(sizes: dict[int, int], quotas: list[int]) -> tuple[list[tuple[int, int, int, int]], list[int]]:
-    """Where groups find room for all their members, given how many groups there are of each size.
+def _place(places: list[int]) -> Column:
+    """The shard of the row numbered ``__rank``, if rows take so many ``places`` of each shard in turn."""
+    ends = [F.lit(sum(places[:k + 1])).cast("long") for k in range(len(places))]
+    return F.size(F.filter(F.array(*ends), lambda end: end <= F.col("__rank"))).cast("int")
+
+
+def _favourite(room: list[int]) -> Column:
+    """The shard with most of a group's members among those with room for all of them, or -1.
+
+    Equal votes are told apart by a hash, so that groups don't all ask for the same shard.
+    """
+    options = [F.when(F.col("n") <= free, F.struct(
+        F.coalesce(F.try_element_at("votes", F.lit(k)), F.lit(0)).alias("votes"),
+        F.xxhash64("group", F.lit(k)).alias("tie"), F.lit(k).alias("shard"))) for k, free in enumerate(room)]
+    return F.coalesce(F.array_max(F.array(*options))["shard"], F.lit(-1))
+
+
+def grant_moves(asked: dict[tuple[int, int], int], room: list[int]) -> dict[tuple[int, int], int]:
+    """How many of the groups that ask for a shard may move there, by (``shard``, size); ``room`` shrinks.
 
-    Returns runs (``size``, ``first``, ``last``, ``shard``) of groups, numbered from 0
-    within their size, and the places per shard for members of all other groups.
-    The largest groups choose first.  One that fits nowhere takes the largest
-    rooms, so it fills a shard, and there are fewer such groups than shards.
+    The largest groups come first.  Where a large one has to ask again, the smaller
+    ones wait for it.
     """
-    room, apart, runs = list(quotas), [0] * len(quotas), []
-    for size in sorted(sizes, reverse=True):
-        first = 0
-        for shard, free in enumerate(room):
-            n = min(sizes[size] - first, free // size)
+    granted, large = {}, LARGE * max(room)
+    for size in sorted({n for _, n in asked}, reverse=True):
+        refused = 0
+        for shard in range(len(room)):
+            wanted = asked.get((shard, size), 0)
+            n = min(wanted, room[shard] // size)
+            refused += wanted - n
             if n:
-                runs.append((size, first, first + n - 1, shard))
+                granted[shard, size] = n
                 room[shard] -= n * size
-                first += n
-        for _ in range(first, sizes[size]):
-            left = size
-            for shard in sorted(range(len(room)), key=lambda k: -room[k]):
-                n = min(left, room[shard])
-                room[shard] -= n
-                apart[shard] += n
-                left -= n
-    return runs, apart
+        if refused and size > large:
+            break
+    return granted
 
 
-def _place(places: list[int]) -> Column:
-    """The shard of the row numbered ``__rank``, if rows take so many ``places`` of each shard in turn."""
-    ends = [F.lit(sum(places[:k + 1])).cast("long") for k in range(len(places))]
-    return F.size(F.filter(F.array(*ends), lambda end: end <= F.col("__rank"))).cast("int")
+@dataclass
+class Labels:
+    """Shards of groups after label propagation."""
 
+    homes: DataFrame  # group, n and shard; -1 if the group is parted
+    parted: list[tuple[int, int, int, int]]  # group, first and last member and their shard
+    room: list[int]  # places left in each shard
+    rounds: int
 
-def _allowed_moves(wanted: dict[tuple[int, int], int], room: list[int]) -> dict[tuple[int, int], int]:
-    """How many of the ``wanted`` moves between two shards may happen.
 
-    Moves against each other swap places; what is left over fills free room, the
-    largest wish first.
-    """
-    room = list(room)
-    allowed = {pair: min(n, wanted.get(pair[::-1], 0)) for pair, n in wanted.items()}
-    for (a, b), n in sorted(wanted.items(), key=lambda item: (-item[1], item[0])):
-        more = min(n - allowed[a, b], room[b])
-        allowed[a, b] += more
-        room[b] -= more
-    return {pair: n for pair, n in allowed.items() if n}
-
-
-def _lookup(values: dict[tuple[int, int], int], *keys: str) -> Column:
-    """A bounded table (shards x shards) as an expression."""
-    pairs = [x for (a, b), n in values.items() for x in (F.lit(f"{a}>{b}"), F.lit(n))]
-    if not pairs:
-        return F.lit(0)
-    return F.coalesce(F.try_element_at(F.create_map(*pairs), F.concat_ws(">", *keys)), F.lit(0))
-
-
-def propagate_labels(linked: DataFrame, quotas: list[int]) -> DataFrame:
-    """Move members of groups (``row``, ``group``, ``shard``) towards the shard that holds most of their group.
-
-    In each round a member looks for the shard with most of its neighbours, and asks
-    to move there if its own has fewer.  Moves are granted by number, so that no shard
-    exceeds its quota.  Shards with room are asked first; once they grant nothing,
-    members of full shards change places.  It ends when no move is granted at all,
-    which it must, as every move brings more members of a group together.  Groups
-    meet as counts by shard, never as lists of members.
+def propagate_labels(groups: DataFrame, quotas: list[int]) -> Labels:
+    """Move groups of linked documents together, each to the shard where most of its members are.
+
+    ``groups`` has ``group``, its number of members ``n`` and ``votes``, a map from shard
+    to members there.  In each round every group asks for its favourite among the
+    shards that still have room for it, and moves are granted under the quotas, see
+    :func:`grant_moves`; who is refused asks again.  Documents that have not moved yet,
+    or have no links, make way.  A group that fits nowhere is larger than all that do:
+    it fills the emptiest shards, so fewer groups are parted than there are shards.
     """
-    shards, only_open = len(quotas), True
+    spark, room, parted, rounds = groups.sparkSession, list(quotas), [], 0
+    homes = groups.select("group", "n", F.lit(-1).alias("shard")).limit(0)
     while True:
-        by_shard = linked.groupBy("group", "shard").agg(F.count(F.lit(1)).alias("n"))
-        used = {r["shard"]: r["n"] for r in linked.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect()}
-        room = [quotas[k] - used.get(k, 0) for k in range(shards)]
-        asked = [k for k in range(shards) if room[k] > 0 or not only_open]
-        # Ties go to the smaller shard, so that two halves of a group don't just change places.
-        score = F.struct(F.col("n"), (-F.col("shard")).alias("last"))
-        best = by_shard.where(F.col("shard").isin(asked)).groupBy("group").agg(F.max(score).alias("best"))
-        wishes = by_shard.join(best, "group").where(F.col("best") > score).select(
-            "group", "shard", (-F.col("best.last")).alias("to"), "n")
-        asking = stored(join_spread(linked, wishes, ["group", "shard"], "left"), "labels")
-        wanted = {(r["shard"], r["to"]): r["n"] for r in asking.where("to is not null").groupBy("shard", "to")
-                  .agg(F.count(F.lit(1)).alias("n")).collect()}
-        allowed = _allowed_moves(wanted, room)
-        if not allowed and not only_open:
-            return linked
-        only_open = bool(allowed)
-        if allowed:
-            ranked = with_rank(asking.where("to is not null"), ["shard", "to"], ["row"], "__rank", ["row"])
-            moved = F.when(F.col("__rank") < _lookup(allowed, "shard", "to"), F.col("to")).otherwise(F.col("shard"))
-            linked = stored(ranked.select("row", "group", moved.alias("shard")).unionByName(
-                asking.where("to is null").select("row", "group", "shard")), "labels")
+        asking = groups.withColumn("to", _favourite(room))
+        asked = {(r["to"], r["n"]): r["groups"]
+                 for r in asking.groupBy("to", "n").agg(F.count(F.lit(1)).alias("groups")).collect()}
+        if not asked:
+            return Labels(homes, parted, room, rounds)
+        rounds += 1
+        nowhere = any(to < 0 for to, _ in asked)
+        if nowhere:
+            # Fewer rows than there are shards, as each is larger than any room left.
+            for r in asking.where("to < 0").orderBy(F.desc("n"), "group").collect():
+                first = 0
+                for shard in sorted(range(len(room)), key=lambda k: (-room[k], -r["votes"].get(k, 0))):
+                    n = min(r["n"] - first, room[shard])
+                    if n:
+                        parted.append((r["group"], first, first + n - 1, shard))
+                        room[shard] -= n
+                        first += n
+        granted = grant_moves({pair: n for pair, n in asked.items() if pair[0] >= 0}, room)
+        table = F.broadcast(spark.createDataFrame([(*pair, n) for pair, n in granted.items()], "to int, n long, granted long"))
+        ranked = with_rank(asking, ["to", "n"], ["group"], "__rank", ["group"]).join(table, ["to", "n"], "left")
+        moved = (F.col("to") < 0) | (F.col("__rank") < F.coalesce("granted", F.lit(0)))
+        ranked = stored(ranked.select("group", "n", "votes", F.col("to").alias("shard"), moved.alias("moved")), "labels")
+        homes = homes.unionByName(ranked.where("moved").select("group", "n", "shard"))
+        groups = ranked.where("not moved").select("group", "n", "votes")
 
 
 def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
@@ -110,40 +111,36 @@ def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text and 8 for the id),
     ``text_crc32``, ``shard`` and ``slot``, the row's place in its shard from 0.
 
-    Documents of equal text are a group.  Groups go whole to a shard with room for
-    them, see :func:`plan_groups`.  Those that fit nowhere, such as one larger than a
-    shard, fill several and are drawn together by :func:`propagate_labels`.  All other
-    documents then take the places left.  Texts are read once and never shuffled.
+    All documents are dealt to shards first.  Those of equal text are linked, and
+    :func:`propagate_labels` moves them together.  The others stay where they are, or
+    leave a shard that has become too full for one with places left.  Texts are read
+    once and never shuffled.
 
     A null text is an empty one.  Repeated rows are placed one by one.
     """
     spark = docs.sparkSession
-    text = F.coalesce("text", F.lit(""))
+    text, row = F.coalesce("text", F.lit("")), F.monotonically_increasing_id()
     rows = stored(docs.select(
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
-        F.xxhash64(text, F.octet_length(text)).alias("group"), F.monotonically_increasing_id().alias("row")), "rows")
-    quotas = _quota(rows.count(), shards)
-    groups = stored(rows.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "groups")
-    sizes = {r["n"]: r["groups"] for r in groups.groupBy("n").agg(F.count(F.lit(1)).alias("groups")).collect()}
-    runs, apart = plan_groups(sizes, quotas)
-    runs = F.broadcast(spark.createDataFrame(runs, "n long, first long, last long, home int"))
-    homes = (with_rank(groups, ["n"], ["group"], "__rank", ["group"]).alias("g")
-             .join(runs.alias("r"), F.expr("g.n = r.n and g.__rank between r.first and r.last"), "left")
-             # A group without a home has members in several shards.
-             .select("group", "g.n", F.coalesce("home", F.lit(-1)).alias("shard")))
-    marked = stored(join_spread(rows, homes, ["group"], "left"), "rows")
-    whole = marked.where("shard >= 0")
-    used = {r["shard"]: r["n"] for r in whole.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect()}
-    room = [quota - used.get(k, 0) for k, quota in enumerate(quotas)]
-    dealt = whole.drop("group")
-    if any(apart):
-        parted = marked.where("shard < 0").drop("shard")
-        start = with_rank(parted, [], ["row"], "__rank", ["row"]).select("row", "group", _place(apart).alias("shard"))
-        linked = propagate_labels(stored(start, "labels"), room)
-        for r in linked.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect():
-            room[r["shard"]] -= r["n"]
-        dealt = dealt.unionByName(parted.drop("group").join(linked.select("row", "shard"), "row"))
-    # The other documents, in any order, take as many places as each shard has left.
-    single = with_rank(marked.where("shard is null").drop("group", "shard"), [], ["row"], "__rank", ["row"])
-    dealt = dealt.unionByName(single.withColumn("shard", _place(room)).drop("__rank"))
+        F.xxhash64(text, F.octet_length(text)).alias("group"), row.alias("row"))
+        .withColumn("dealt", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")), "rows")
+    groups = stored(rows.groupBy("group", "dealt").agg(F.count(F.lit(1)).alias("n")).groupBy("group").agg(
+        F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("dealt", "n"))).alias("votes")).where("n > 1"), "groups")
+    labels = propagate_labels(groups, _quota(rows.count(), shards))
+    marked = stored(join_spread(rows, labels.homes, ["group"], "left"), "rows")
+    dealt = marked.where("shard >= 0").drop("group", "dealt")
+    if labels.parted:
+        places = F.broadcast(spark.createDataFrame(labels.parted, "group long, first long, last long, shard int"))
+        members = with_rank(marked.where("shard < 0").drop("shard", "dealt"), ["group"], ["row"], "__rank", ["row"])
+        dealt = dealt.unionByName(members.join(places, "group").where("__rank between first and last")
+                                  .drop("group", "first", "last", "__rank"))
+    # Documents without links stay up to the number of places left, and the rest fill the other shards.
+    single = marked.where("shard is null").drop("group", "shard").withColumnRenamed("dealt", "shard")
+    found = {r["shard"]: r["n"] for r in single.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect()}
+    ranked = stored(with_rank(single, ["shard"], ["row"], "__rank", ["row"]), "rows")
+    stays = F.col("__rank") < F.element_at(F.array(*[F.lit(n).cast("long") for n in labels.room]), F.col("shard") + 1)
+    left = [max(0, n - found.get(k, 0)) for k, n in enumerate(labels.room)]
+    leaving = with_rank(ranked.where(~stays).drop("__rank", "shard"), [], ["row"], "__rank", ["row"])
+    dealt = dealt.unionByName(ranked.where(stays).drop("__rank")).unionByName(
+        leaving.withColumn("shard", _place(left)).drop("__rank"))
     return with_rank(dealt, ["shard"], ["row"], "slot", ["row"]).select("doc_id", "size", "text_crc32", "shard", "slot")

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from barflow.llm.components import connected_components
 from barflow.llm.near_duplicates import drop_near_duplicates, fingerprint_links, group_near_duplicates
 from barflow.llm.packing import pack_documents, plan_sequences
-from barflow.llm.sharding import assign_shards
+from barflow.llm.sharding import assign_shards, propagate_labels
 from barflow.llm.token_files import SequenceFile, read_token_files, write_token_files
 from barflow.llm.tokens import Encoder
 from barflow.llm.warc import read_warc, write_warc
@@ -157,3 +157,36 @@ def test_archives_round_trip_and_push_filters(spark):
     revisits = read_warc(spark, path, payload=False).where("record_type = 'revisit'")
     assert revisits.count() == 2
     assert "Filter" not in revisits._jdf.queryExecution().executedPlan().toString().replace("RuntimeFilters", "")
+
+
+def test_labels_move_copies_together_under_quotas(spark):
+    # Groups of 2 to 9 members, spread over 6 shards; the two halves of one group stand in shards 1 and 4.
+    rng = random.Random(4)
+    groups = [(0, 4, {1: 2, 4: 2})] + [(g, n, {k: 1 for k in rng.sample(range(6), min(n, 6))} | {0: max(1, n - 5)})
+                                        for g, n in enumerate([2, 3, 5, 9] * 12, 1)]
+    groups = [(g, sum(votes.values()), votes) for g, _, votes in groups]
+    total = sum(n for _, n, _ in groups)
+    quotas = [total // 6 + (k < total % 6) for k in range(6)]
+    table = spark.createDataFrame(groups, "group long, n long, votes map<int,long>")
+    labels = propagate_labels(table, quotas)
+    homes = {r["group"]: r["shard"] for r in labels.homes.collect()}
+    assert labels.rounds >= 1 and len(homes) == len(groups) and labels.room == [0] * 6
+    assert len({g for g, *_ in labels.parted}) < 6
+    used = [sum(n for g, n, _ in groups if homes[g] == k) + sum(b - a + 1 for _, a, b, s in labels.parted if s == k)
+            for k in range(6)]
+    assert used == quotas
+    roomy = propagate_labels(table.where("group = 0"), [50] * 6)
+    assert roomy.homes.first()["shard"] in (1, 4) and roomy.rounds == 1
+
+
+def test_shards_match_their_definition(spark):
+    rng = random.Random(12)
+    texts = [rng.choice(["é", "same text", "", None, f"own {i}", f"own {i}"]) for i in range(90)]
+    rows = assign_shards(spark.createDataFrame(list(enumerate(texts)), SCHEMA), shards=7).collect()
+    assert sorted(r["doc_id"] for r in rows) == list(range(90))
+    for r in rows:
+        data = (texts[r["doc_id"]] or "").encode()
+        assert (r["size"], r["text_crc32"]) == (len(data) + 8, zlib.crc32(data))
+    for k in range(7):
+        slots = sorted(r["slot"] for r in rows if r["shard"] == k)
+        assert slots == list(range(len(slots))) and len(slots) in (90 // 7, 90 // 7 + 1)
