@@ -42,10 +42,17 @@ class TestSuffixes:
         return at[at + width <= self.first[self.item[at]] + np.bincount(self.item)[self.item[at]] - 1]
 
 
-def _leading(words: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
-    """The first ``width`` word numbers from each place as byte strings that sort like them."""
-    rows = words[at[:, None] + np.arange(width)].astype(">u4")
-    return np.ascontiguousarray(rows).view(f"S{4 * width}").ravel()
+def _keys(words: np.ndarray, at: np.ndarray, width: int, before: np.ndarray | int) -> np.ndarray:
+    """The first ``width`` word numbers from each place, then ``before``, as byte strings that sort like them."""
+    rows = np.empty((len(at), width + 1), dtype=">u4")
+    rows[:, :width] = words[at[:, None] + np.arange(width)]
+    rows[:, width] = before
+    return rows.view(f"S{4 * width + 4}").ravel()
+
+
+def _before(words: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The word number before each place, or 0."""
+    return np.where(at > 0, words[at - 1], 0)
 
 
 def search_shard(shard: Words, tests: TestSuffixes) -> np.ndarray:
@@ -53,7 +60,8 @@ def search_shard(shard: Words, tests: TestSuffixes) -> np.ndarray:
 
     The shard's suffix array holds the suffixes that begin with enough words known
     to the tests; others match nothing.  Every test suffix is looked up in it by
-    binary search, and each match is followed to its last equal word.
+    binary search, and each match is followed to its last equal word.  Places with equal
+    words sort by the word before them, so that only the starts of matches are listed.
     """
     found = [np.zeros((0, 3), dtype=np.int64)]
     number = np.minimum(np.searchsorted(tests.vocabulary, shard.value), max(len(tests.vocabulary) - 1, 0))
@@ -64,18 +72,21 @@ def search_shard(shard: Words, tests: TestSuffixes) -> np.ndarray:
     for width in np.unique(tests.window[tests.window > 0]).tolist():
         places = np.arange(max(len(words) - width + 1, 0))
         places = places[gaps[width:] == gaps[places]]
-        keys = _leading(words, places, width)
+        keys = _keys(words, places, width, _before(words, places))
         order = np.argsort(keys, kind="stable")
         array, keys = places[order], keys[order]
         test = tests.suffixes(width)
-        wanted = _leading(tests.words, test, width)
-        low, high = np.searchsorted(keys, wanted), np.searchsorted(keys, wanted, side="right")
-        times = high - low
-        left = np.repeat(test, times)
-        right = array[np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())]
-        # A match that also holds one word earlier is part of a longer one.
-        whole = (left == 0) | (right == 0) | (tests.words[left - 1] != words[right - 1]) | (tests.words[left - 1] == 0)
-        left, right = left[whole], right[whole]
+        own = _before(tests.words, test)
+        low = np.searchsorted(keys, _keys(tests.words, test, width, 0))
+        high = np.searchsorted(keys, _keys(tests.words, test, width, 0xFFFFFFFF), side="right")
+        # A match that also holds one word earlier is part of a longer one, so places after the same word are left out.
+        same = _keys(tests.words, test, width, own)
+        same_low = np.where(own, np.searchsorted(keys, same), low)
+        same_high = np.where(own, np.searchsorted(keys, same, side="right"), low)
+        starts = np.stack([low, same_high], axis=1).ravel()
+        times = np.stack([same_low, high], axis=1).ravel() - starts
+        left = np.repeat(np.repeat(test, 2), times)
+        right = array[np.repeat(starts - np.cumsum(times) + times, times) + np.arange(times.sum())]
         length = np.full(len(left), width, dtype=np.int64)
         growing = np.arange(len(left))
         while len(growing):
