@@ -152,3 +152,17 @@ def test_broken_limits_are_named_in_table_order(spark):
     bars = spark.createDataFrame([("X" * 21, DAY, 1.0, 2e4, 1.0, 1.0, -1e4, 1 << 31), ("Y", DAY, *[9999.0] * 5, 1)], BAR_SCHEMA)
     rows = {r["StockName"]: r["broken"] for r in stock_conform(bars).withColumn("broken", limits_broken()).collect()}
     assert rows == {"X" * 21: ["StockName", "High_rate", "AdjClose_rate", "Volume"], "Y": []}
+
+
+def test_rolling_tables_keep_the_ranges_of_the_means(spark):
+    bars = spark.range(8000).selectExpr("concat('S', id % 40) AS StockName", "date_add(DATE'2000-01-01', int(id / 40)) AS Date", *[
+        f"double(id) AS {m}" for m in ("Open", "High", "Low", "Close", "AdjClose")], "id AS Volume")
+    means = rolling_avg(bars, ordered=True)
+    plan = means._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning(StockName" in plan and "_group" in plan
+    location = new_work_dir(spark, "ranges")
+    lookup.write_rolling_tables(means, location)
+    table = spark.read.parquet(f"{location}/rolling_20")
+    ranges = table.groupBy(F.input_file_name()).agg(F.min("StockName"), F.max("StockName")).collect()
+    ends = sorted((low, high) for _, low, high in ranges)
+    assert all(a[1] <= b[0] for a, b in zip(ends, ends[1:])) and table.count() == 8000
