@@ -9,7 +9,7 @@ import pytest
 from barflow.functions.json_codec import decode_fields, is_json_object
 from barflow.operators.periods import avg_level
 from barflow.operators.rolling import rolling_avg
-from barflow.sources.csv_files import csv_scan
+from barflow.sources.csv_files import csv_scan, existing_keys, load_keys
 from pyspark.sql import functions as F
 
 BARS = "StockName string, Date date, Open double, High double, Low double, Close double, AdjClose double, Volume bigint"
@@ -39,6 +39,29 @@ def test_csv_files_with_other_columns_and_empty_lines(spark):
         ("a.csv", "2020-01-01", "A", "5", None), ("a.csv", None, None, None, None), ("b.csv", "2020-01-02", "B", None, "7")], key=str)
 
 
+def test_lines_of_csv_files_are_not_shuffled(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, header in (("a.csv", "Date,StockName,Close"), ("b.csv", "Close,Date,StockName")):
+        with open(os.path.join(root, name), "w") as f:
+            f.write(header + "\n" + "1,2,3\n" * 3 + header + "\n")
+    rows = csv_scan(spark, root)
+    assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in rows.select("file_key", "Date", "StockName", "Close").collect()) == [
+        ("a.csv", "1", "2", "3")] * 3 + [("b.csv", "2", "3", "1")] * 3
+
+
+def test_named_files_are_found_by_listing_their_folders(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(os.path.join(root, "y=1 [a]"))
+    for name in ("top.csv", "y=1 [a]/x {1}.csv", "y=1 [a]/other.csv"):
+        with open(os.path.join(root, name), "w") as f:
+            f.write("Date,StockName\n2020-01-01,A\n")
+    names = ["top.csv", "y=1 [a]/x {1}.csv", "y=1 [a]/gone.csv", "no folder/x.csv", None]
+    keys = spark.createDataFrame([(n,) for n in names], "key string")
+    assert existing_keys(spark, root, keys) == names[:2]
+    assert sorted(r["file_key"] for r in load_keys(spark, root, keys).collect()) == names[:2]
+
+
 def test_only_one_complete_json_object_counts(spark):
     # The broken texts are made up for the test.
     texts = ['{"a":1} xyz', '{"a":1}{"b":2}', "{'a':1}", '{"a":1},{"b":2}', "[1]", "{", None, '{"a": {"b": [1]}}', "{}"]
