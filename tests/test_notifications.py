@@ -2,8 +2,11 @@
 
 import datetime as dt
 import json
+import os
 
 from barflow.operators import notifications as ops
+from barflow.plans.pipeline import publish_missed_files
+from barflow.session import new_work_dir
 
 # Made-up notification bodies in the bucket's event shape.
 
@@ -76,3 +79,17 @@ def test_every_message_is_rejected_or_yields_objects(spark):
     objects = {r["message_id"] for r in ops.notification_objects(ev).collect()}
     assert rejected.isdisjoint(objects)
     assert rejected | objects == {f"m{i}" for i in range(len(BODIES))}
+
+
+def test_published_rows_do_not_depend_on_the_files_any_more(spark):
+    work = new_work_dir(spark, "test-missed")
+    root, loaded, topic = (os.path.join(work, p) for p in ("landing", "loaded", "topic"))
+    os.makedirs(root)
+    with open(f"{root}/A.csv", "w") as fh:
+        fh.write("Date,StockName,Open\n2021-01-04,A,1\n")
+    spark.createDataFrame([], "file_key string, loaded_at timestamp, batch_id long").write.parquet(loaded)
+    rows = publish_missed_files(spark, _events(spark, ["{}"]), loaded, root, topic)
+    with open(f"{root}/A.csv", "w") as fh:
+        fh.write("Date,StockName,Open\n2021-01-04,A,2\n")
+    assert [r["Open"] for r in rows.collect()] == ["1"]
+    assert publish_missed_files(spark, _events(spark, ["{}"]), loaded, root, topic).count() == 0
