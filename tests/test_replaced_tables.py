@@ -57,6 +57,17 @@ def test_new_means_are_appended_to_the_tables(spark):
     assert got.columns[-2:] == ["Volume_ma200", "part"]
 
 
+def test_new_means_come_in_the_order_of_the_tables(spark):
+    tables = _name("ranged")
+    history = _history(spark, "A", 30).unionByName(_history(spark, "B", 25))
+    new = stock.rolling_incremental(history, _history(spark, "A", 32).unionByName(_history(spark, "B", 28)))
+    assert "rangepartitioning(part" in new._jdf.queryExecution().executedPlan().toString()
+    lookup.put_rolling_tables(rolling_avg(history), tables)
+    lookup.append_to_rolling_tables(write_table(new, new_work_dir(spark, "new")), tables, ranged=True)
+    for n in (20, 50, 200):
+        assert sorted(r["Volume"] for r in spark.table(f"{tables}_{n}").where("StockName = 'B'").collect()) == list(range(28))
+
+
 def test_merge_is_seen_by_readers_of_the_stock_table(spark):
     table = _name("stock")
     put_table(spark.createDataFrame(
