@@ -9,7 +9,7 @@ import pytest
 from barflow.functions.json_codec import decode_fields, is_json_object
 from barflow.operators.periods import avg_level
 from barflow.operators.rolling import rolling_avg
-from barflow.sources.csv_files import csv_scan, existing_keys, load_keys
+from barflow.sources.csv_files import csv_scan, existing_keys, load_keys, read_lines
 from pyspark.sql import functions as F
 
 BARS = "StockName string, Date date, Open double, High double, Low double, Close double, AdjClose double, Volume bigint"
@@ -73,3 +73,19 @@ def test_bare_numbers_stay_as_written(spark):
     text = '{"Date":"2020-01-01","Open": 57.230000,"High":1e3,"Low":"2.50","Adj Close":3.10,"Volume":7}'
     row = decode_fields(spark.createDataFrame([(text,)], "t string"), F.col("t"), []).first()
     assert (row["Open"], row["High"], row["Low"], row["AdjClose"], row["Volume"]) == ("57.230000", "1e3", "2.50", "3.10", "7")
+
+
+def test_named_files_are_looked_up_together(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    files = max(40, 2 * cores)  # Spark looks up more than 32 files in tasks
+    for i in range(files):
+        (tmp_path / f"{i}.csv").write_text("Date,Close\n2021-01-04,1.5\n")
+    spark.sparkContext.setJobGroup("look up", "named files")
+    try:
+        lines = read_lines(spark, [str(tmp_path / f"{i}.csv") for i in range(files)])
+        tracker = spark.sparkContext.statusTracker()
+        stages = [s for job in tracker.getJobIdsForGroup("look up") for s in tracker.getJobInfo(job).stageIds]
+        assert 0 < sum(tracker.getStageInfo(s).numTasks for s in stages) <= cores
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert lines.count() == 2 * files
