@@ -5,6 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from barflow.functions.json_codec import text_with_numbers
 from barflow.operators import lateness, messages
 from barflow.schemas import TEXT_FIELDS, TOPIC_SCHEMA
 
@@ -46,6 +47,14 @@ def test_decode_spellings(spark):
     assert reasons == {1: "Open", 2: "not_json", 3: "not_json", 4: "not_json"}
 
 
+def test_only_texts_with_bare_numbers_are_searched_for_them(spark):
+    # Made-up message values: the colons of a time of day do not start a number.
+    texts = ['{"Date": "2021-01-04 00:00:00", "Open": "1.50"}', '{"Date": "2021-01-04", "Open" : -1.50}']
+    rows = spark.createDataFrame([(t,) for t in texts], "value string").select("value", text_with_numbers(F.col("value")).alias("n"))
+    assert {r["value"]: r["n"] for r in rows.collect()} == {texts[0]: None, texts[1]: texts[1]}
+    assert [r["Open"] for r in messages.json_to_bars(_topic(spark, texts)).orderBy("offset").collect()] == ["1.50", "-1.50"]
+
+
 def test_late_bars(spark):
     def bar(day, close):
         return json.dumps({"Date": f"2021-01-{day:02d}", "StockName": "A", "Open": "1", "High": "1", "Low": "1",
