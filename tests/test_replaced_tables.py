@@ -46,6 +46,24 @@ def test_repair_replaces_only_its_symbols(spark):
     assert sorted(map(tuple, stacked)) == [(20, 56), (50, 56), (200, 56)]
 
 
+def test_repair_leaves_the_rows_that_stay_in_place(spark, monkeypatch):
+    tables, plans, put = _name("repair"), [], lookup.put_symbol_parts
+
+    def seen(rows, table, parts, ranged=False):
+        plans.append((ranged, rows._jdf.queryExecution().executedPlan().toString()))
+        put(rows, table, parts, ranged)
+
+    lookup.put_rolling_tables(rolling_avg(_history(spark, "A", 30).unionByName(_history(spark, "B", 25))), tables)
+    monkeypatch.setattr(lookup, "put_symbol_parts", seen)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table of many symbols
+    try:
+        messages.repair_rolling_tables(rolling_avg(_history(spark, "A", 31, 100.0)), tables)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(plans) == 3 and all(ranged and "SortMergeJoin" not in plan for ranged, plan in plans)
+
+
 def test_new_means_are_appended_to_the_tables(spark):
     tables = _name("append")
     history, new = _history(spark, "A", 30), _history(spark, "A", 32)
