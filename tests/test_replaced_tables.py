@@ -129,8 +129,8 @@ def test_merge_renews_only_what_it_changes(spark):
 def test_a_symbol_lies_in_few_files(spark):
     bars = spark.range(40_000).selectExpr("concat('S', id % 40) AS StockName", "date_add(DATE'2000-01-01', int(id / 40)) AS Date", "id")
     stored = write_table(bars.repartition(16), new_work_dir(spark, "clustered"), ["StockName", "Date"])
-    files = stored.where("StockName = 'S7'").select(F.input_file_name()).distinct().count()
-    assert files <= 2 < stored.select(F.input_file_name()).distinct().count()
+    files = stored.where("StockName = 'S7'").select("_metadata.file_path").distinct().count()
+    assert files <= 2 < stored.select("_metadata.file_path").distinct().count()
 
 
 def test_rows_are_numbered_without_gaps(spark):
